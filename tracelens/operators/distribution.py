@@ -26,7 +26,8 @@ def _band_splits(df: DataFrame, order_col: str, bands: int) -> list[float]:
     if bands <= 1:
         return []
     probs = [i / bands for i in range(1, bands)]
-    splits = df.approxQuantile(order_col, probs, 1.0 / (4 * bands))
+    row = df.select(F.percentile_approx(order_col, probs, 4 * bands).alias("s")).first()
+    splits = row["s"] if row is not None and row["s"] is not None else []
     return sorted(set(float(s) for s in splits))
 
 
