@@ -74,9 +74,17 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, str(x) if not isinstance(x, (int, float)) else
-                                               f"{x:.9g}" if isinstance(x, float) else x)
-                 for x in row)
+    out = []
+    for x in row:
+        if x is None:
+            out.append((0, 0.0, ""))
+        elif isinstance(x, bool):
+            out.append((1, float(x), ""))
+        elif isinstance(x, (int, float)):
+            out.append((1, round(float(x), 9), ""))
+        else:
+            out.append((2, 0.0, str(x)))
+    return tuple(out)
 
 
 def rows_of(pdf, columns):
