@@ -82,13 +82,18 @@ def read_json_shards(spark: SparkSession, paths: str | list[str], table: str,
 
 def with_line_numbers(raw: DataFrame, table: str) -> DataFrame:
     """Add ``shard_file`` and ``line_no`` to a fresh scan of shard files, and
-    keep finished shards only."""
-    scanned = raw.select(
-        "*",
-        F.col("_metadata.file_name").alias("shard_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
+    keep finished shards only. A scan that already carries ``shard_file`` and
+    ``_block`` (a file stream's micro-batch) is numbered the same way."""
+    record_cols = [c for c in raw.columns if c not in ("shard_file", "_block")]
+    if "shard_file" in raw.columns and "_block" in raw.columns:
+        scanned = raw.select("*", F.monotonically_increasing_id().alias("_id"))
+    else:
+        scanned = raw.select(
+            "*",
+            F.col("_metadata.file_name").alias("shard_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+        )
     blocks = scanned.groupBy("shard_file", "_block").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy("shard_file").orderBy("_block").rowsBetween(
@@ -97,7 +102,7 @@ def with_line_numbers(raw: DataFrame, table: str) -> DataFrame:
                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
     numbered = scanned.join(blocks, on=["shard_file", "_block"], how="inner")
     out = numbered.select(
-        *[c for c in raw.columns], "shard_file",
+        *record_cols, "shard_file",
         (F.col("_offset") + F.col("_id") - F.col("_first_id")).alias("line_no"))
     return cast_raw(out.filter(is_finished(F.col("shard_file"), table)), table)
 
