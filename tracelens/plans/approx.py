@@ -1,7 +1,7 @@
 """Approximate summaries with stated error bounds.
 
 Quantiles use Spark's mergeable quantile summaries (``percentile_approx``)
-and distinct counts use HyperLogLog++ (``approx_count_distinct``); both are
+and distinct counts use HyperLogLog sketches (``hll_sketch_agg``); both are
 partially aggregated in every task, so memory per group stays bounded however
 many rows a group holds.
 """
@@ -32,14 +32,20 @@ def approx_cpu_percentiles(vms: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "metric", (F.col("_i") + 1).cast("int").alias("p"), "value")
 
 
-def approx_distinct_counts(vms: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_counts(vms: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct VMs, subscriptions and deployments per category
-    and over all rows ('ALL'), in one scan with a rollup."""
+    and over all rows ('ALL'), in one scan with a rollup.
+
+    Counts come from mergeable HyperLogLog sketches (``hll_sketch_agg``):
+    relative error about ``1.04 / sqrt(2 ** lg_config_k)`` (under 1% for the
+    default), and small sets are kept as exact coupon lists, so counts below a
+    few hundred are exact.
+    """
+    def est(c: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
     g = vms.rollup("vmcategory").agg(
-        F.grouping_id().alias("_gid"),
-        F.approx_count_distinct("vmid", rsd).alias("vms"),
-        F.approx_count_distinct("subscriptionid", rsd).alias("subscriptions"),
-        F.approx_count_distinct("deploymentid", rsd).alias("deployments"))
+        F.grouping_id().alias("_gid"), est("vmid").alias("vms"),
+        est("subscriptionid").alias("subscriptions"), est("deploymentid").alias("deployments"))
     g = g.filter((F.col("_gid") == 1) | F.col("vmcategory").isNotNull())
     return g.select(F.when(F.col("_gid") == 1, F.lit("ALL")).otherwise(F.col("vmcategory"))
                     .alias("vmcategory"), "vms", "subscriptions", "deployments")
