@@ -48,15 +48,16 @@ def test_ewma_matches_brute_force(spark, odd_dir, alpha):
     assert_same_rows([tuple(r) for r in got[cols].itertuples(index=False, name=None)], expected)
 
 
-def test_ewma_carries_state_across_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        rows = [("a", t * 300, float(t % 5)) for t in range(50)] + [("b", t * 300, 1.0) for t in range(9)]
-        df = spark.createDataFrame(rows, "vmid string, timestamp bigint, avgcpu double")
-        from tracelens.operators.windows import exponential_smoothing
-        got = exponential_smoothing(df, "vmid", "timestamp", "avgcpu", 0.3, partitions=2).toPandas()
-        pdf = pd.DataFrame(rows, columns=["vmid", "timestamp", "avgcpu"])
-        expected = _ewma_brute_force(pdf, 0.3)
-        assert_same_rows([tuple(r) for r in got.itertuples(index=False, name=None)], expected)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+@pytest.mark.parametrize("alpha", [0.3, 1.0])
+def test_ewma_carries_state_across_chunks(spark, alpha):
+    # Series spanning many chunks, with empty chunks in between and a
+    # one-row key; chunks hold three readings at most.
+    rows = ([("a", t * 300, float(t % 5)) for t in range(50)]
+            + [("b", t * 300, 1.0 + t) for t in (0, 1, 9, 10, 11, 40)]
+            + [("c", 7_000, 42.0)])
+    df = spark.createDataFrame(rows, "vmid string, timestamp bigint, avgcpu double")
+    from tracelens.operators.windows import exponential_smoothing
+    got = exponential_smoothing(df, "vmid", "timestamp", "avgcpu", alpha, chunk=900).toPandas()
+    pdf = pd.DataFrame(rows, columns=["vmid", "timestamp", "avgcpu"])
+    expected = _ewma_brute_force(pdf, alpha)
+    assert_same_rows([tuple(r) for r in got.itertuples(index=False, name=None)], expected)
