@@ -48,16 +48,40 @@ def test_ewma_matches_brute_force(spark, odd_dir, alpha):
     assert_same_rows([tuple(r) for r in got[cols].itertuples(index=False, name=None)], expected)
 
 
-@pytest.mark.parametrize("alpha", [0.3, 1.0])
+@pytest.mark.parametrize("alpha", [0.3, 0.999, 1.0])
 def test_ewma_carries_state_across_chunks(spark, alpha):
     # Series spanning many chunks, with empty chunks in between and a
-    # one-row key; chunks hold three readings at most.
+    # one-row key; chunks hold three readings at most, and Arrow batches of
+    # four rows cut through chunks.
     rows = ([("a", t * 300, float(t % 5)) for t in range(50)]
             + [("b", t * 300, 1.0 + t) for t in (0, 1, 9, 10, 11, 40)]
             + [("c", 7_000, 42.0)])
     df = spark.createDataFrame(rows, "vmid string, timestamp bigint, avgcpu double")
     from tracelens.operators.windows import exponential_smoothing
-    got = exponential_smoothing(df, "vmid", "timestamp", "avgcpu", alpha, chunk=900).toPandas()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        got = exponential_smoothing(df, "vmid", "timestamp", "avgcpu", alpha,
+                                    chunk=900).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     pdf = pd.DataFrame(rows, columns=["vmid", "timestamp", "avgcpu"])
     expected = _ewma_brute_force(pdf, alpha)
     assert_same_rows([tuple(r) for r in got.itertuples(index=False, name=None)], expected)
+
+
+@pytest.mark.parametrize("alpha", [0.02, 0.5, 0.95])
+def test_linear_filter_segments_matches_loop(alpha):
+    import numpy as np
+    from tracelens.operators.windows import _linear_filter_segments
+    rng = np.random.default_rng(7)
+    x = rng.uniform(-50, 100, 5_000)
+    starts = rng.random(5_000) < 0.002
+    starts[0] = True
+    entry = rng.uniform(0, 100, 5_000)
+    got = _linear_filter_segments(x, entry, starts, alpha)
+    s, expected = 0.0, []
+    for i in range(len(x)):
+        prev = entry[i] if starts[i] else s
+        s = alpha * x[i] + (1 - alpha) * prev
+        expected.append(s)
+    assert np.allclose(got, expected, rtol=1e-9, atol=1e-9)
