@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tracelens.functions.columns import decode_cores, decode_memory, lifetime_seconds, nan_to_null
 from tracelens.operators.distribution import banded_running_sum
+from tracelens.session import cut_lineage
 from tracelens.tables import read_table
 
 TRAIN_END = 1_728_000
@@ -137,7 +138,7 @@ def vm_lifetime_class_model(vms: DataFrame, train_end: int = TRAIN_END,
     labelled = vms.withColumn(
         "long", F.when(life.isNotNull() & (F.col("vmdeleted") != trace_end),
                        life >= LONG_HOURS * 3600))
-    feats = _history_features(labelled).withColumn("_y", F.col("long").cast("double"))
+    feats = cut_lineage(_history_features(labelled).withColumn("_y", F.col("long").cast("double")))
     names = [c for c in feats.columns if c.startswith("f_")]
     train = feats.filter((F.col("vmcreated") < train_end) & F.col("long").isNotNull())
     test = feats.filter((F.col("vmcreated") >= train_end) & F.col("long").isNotNull())
@@ -172,9 +173,9 @@ def vm_avgcpu_class_model(vms: DataFrame, train_end: int = TRAIN_END) -> DataFra
     avg = nan_to_null("avgcpu")
     extra = {"prior_avgcpu": F.coalesce(avg, F.lit(0.0)),
              **{f"prior_class{k}": (cpu_class(avg) == k).cast("int") for k in range(4)}}
-    feats = (_history_features(vms.withColumn("_avg", avg), extra)
-             .filter(F.col("_avg").isNotNull())
-             .withColumn("_y", cpu_class("_avg").cast("double")))
+    feats = cut_lineage(_history_features(vms.withColumn("_avg", avg), extra)
+                        .filter(F.col("_avg").isNotNull())
+                        .withColumn("_y", cpu_class("_avg").cast("double")))
     names = [c for c in feats.columns if c.startswith("f_")]
     train = feats.filter(F.col("vmcreated") < train_end)
     test = feats.filter(F.col("vmcreated") >= train_end)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tracelens",
@@ -60,3 +60,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path,
                     exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from
+    the written copy, so a plan used by several later steps runs once and a
+    lost executor re-reads the copy instead of re-running the plan."""
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
