@@ -20,6 +20,7 @@ CASES = [
     ("alloc_set_occupancy", C.run_alloc_set_occupancy, C.ALLOC_SET_OCCUPANCY_SQL),
     ("shard_inventory", C.run_shard_inventory, C.SHARD_INVENTORY_SQL),
     ("usage_interval_quarantine", C.run_usage_interval_quarantine, C.USAGE_INTERVAL_QUARANTINE_SQL),
+    ("collection_runtime_cdf", C.run_collection_runtime_cdf, C.COLLECTION_RUNTIME_CDF_SQL),
 ]
 
 
@@ -28,3 +29,32 @@ CASES = [
 def test_report_matches_sql(spark, sf_dir, odd_dir, name, run, sql, which):
     base = sf_dir if which == "sf" else odd_dir
     assert_matches_sql(run(spark, base), base, sql)
+
+
+def test_collection_runtimes_edge_rules(spark):
+    from tracelens.plans.cluster_reports import MAX_TIME, collection_runtimes
+    shard, part = "instance_events-000000000000.json.gz", "instance_events-000000000001.json.gz.part"
+    rows = [
+        # 1: two instances, placed at 10 and 20 s, ending at 50 and 90 s; the end repeated.
+        (1, 0, "3", 10_000_000, shard), (1, 1, "3", 20_000_000, shard),
+        (1, 0, "6", 50_000_000, shard), (1, 1, "5", 90_000_000, shard),
+        (1, 1, "5", 90_000_000, shard),
+        # 2: placed before the trace began (time 0): left out.
+        (2, 0, "3", 0, shard), (2, 0, "6", 40_000_000, shard),
+        # 3: evicted, placed again and still running at the end: left out.
+        (3, 0, "3", 5_000_000, shard), (3, 0, "4", 8_000_000, shard),
+        (3, 0, "3", 9_000_000, shard), (3, 0, "6", MAX_TIME, shard),
+        # 4: evicted, placed again, then killed: kept, 1 s to 30 s.
+        (4, 0, "3", 1_000_000, shard), (4, 0, "4", 2_000_000, shard),
+        (4, 0, "3", 3_000_000, shard), (4, 0, "7", 30_000_000, shard),
+        # 4: an instance never placed does not hold the collection open.
+        (4, 1, "0", 1_000_000, shard), (4, 1, "7", 2_000_000, shard),
+        # 5: its only end is in an unfinished shard file: left out.
+        (5, 0, "3", 1_000_000, shard), (5, 0, "6", 9_000_000, part),
+    ]
+    df = spark.createDataFrame(
+        rows, "collection_id bigint, instance_index bigint, type string, time bigint, "
+              "shard_file string")
+    got = sorted((r.collection_id, r.instances, r.run_seconds)
+                 for r in collection_runtimes(df).collect())
+    assert got == [(1, 2, 80.0), (4, 1, 29.0)]

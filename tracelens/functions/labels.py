@@ -24,6 +24,8 @@ EVENT_TYPE_NAMES = [
 ]
 SUBMIT, SCHEDULE, EVICT = "0", "3", "4"
 TERMINAL_TYPES = ["4", "5", "6", "7", "8"]
+# Codes that end a run for good: fail, finish, kill, lost.
+END_TYPES = ["5", "6", "7", "8"]
 
 
 def bucket_label(bucket, labels: dict[int, str]) -> Column:

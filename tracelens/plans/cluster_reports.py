@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions.labels import EVICT, SCHEDULE, SUBMIT, TERMINAL_TYPES, event_type_name
+from tracelens.functions.labels import (
+    END_TYPES, EVICT, SCHEDULE, SUBMIT, TERMINAL_TYPES, event_type_name,
+)
+from tracelens.operators.distribution import cumulative_percent, frequency_table
 from tracelens.session import new_work_dir
 from tracelens.tables import read_table
 
@@ -217,6 +220,79 @@ FROM c LEFT JOIN p USING (collection_id, instance_index)
 """
 
 
+def collection_runtimes(events: DataFrame) -> DataFrame:
+    """Run time of every collection whose whole run lies inside the trace:
+    from the first placement of any of its instances to the last fail,
+    finish, kill or lost event among them.
+
+    A collection is left out when one of its instances was placed before the
+    trace began, or a placed instance has no end after its last placement
+    (still running, or evicted and never ended): its run is cut by the
+    trace's edges. Instances never placed do not count, and ``instances``
+    is the number of placed ones. Both steps are
+    ``groupBy`` aggregations of min/max, so repeated events need no
+    deduplication and a collection with very many instances is combined
+    map-side.
+    """
+    t, time = F.col("type"), F.col("time")
+    inside = (time > 0) & (time < F.lit(MAX_TIME))
+    placed, ended = t == SCHEDULE, t.isin(*END_TYPES)
+    per_instance = (finished_only(events).select(*INSTANCE, "type", "time")
+                    .filter(placed | ended)
+                    .groupBy(*INSTANCE).agg(
+                        F.min(F.when(placed & inside, time)).alias("first_schedule"),
+                        F.max(F.when(placed & inside, time)).alias("last_schedule"),
+                        F.max(F.when(placed & (time == 0), F.lit(1))).alias("early"),
+                        F.max(F.when(ended & inside, time)).alias("last_end")))
+    open_run = (F.col("early").isNotNull() | F.col("last_end").isNull()
+                | (F.col("last_end") < F.col("last_schedule")))
+    per_collection = (per_instance
+                      .filter(F.col("first_schedule").isNotNull() | F.col("early").isNotNull())
+                      .groupBy("collection_id").agg(
+                          F.min("first_schedule").alias("start_time"),
+                          F.max("last_end").alias("end_time"),
+                          F.count(F.when(open_run, F.lit(1))).alias("_open"),
+                          F.count(F.lit(1)).alias("instances")))
+    return per_collection.filter(F.col("_open") == 0).select(
+        "collection_id", "instances", "start_time", "end_time",
+        ((F.col("end_time") - F.col("start_time")).cast("double") / F.lit(float(MICROS)))
+        .alias("run_seconds"))
+
+
+def collection_runtime_cdf(events: DataFrame) -> DataFrame:
+    """Exact CDF of collection run times (seconds): one point per distinct
+    run time with the number of collections and the percent at or below it."""
+    runs = collection_runtimes(events)
+    freq = frequency_table(runs, "run_seconds", bucket="run_seconds", freq="collections")
+    cdf = cumulative_percent(freq, bucket="run_seconds", freq="collections", keep_counts=True)
+    return cdf.select("run_seconds", "collections", "cum_pct")
+
+
+COLLECTION_RUNTIME_CDF_SQL = f"""
+WITH e AS (SELECT collection_id, instance_index, type, time FROM instance_events
+           WHERE shard_file LIKE '%.json.gz'),
+i AS (SELECT collection_id, instance_index,
+        min(CASE WHEN type = '3' AND time > 0 AND time < {MAX_TIME} THEN time END) AS first_schedule,
+        max(CASE WHEN type = '3' AND time > 0 AND time < {MAX_TIME} THEN time END) AS last_schedule,
+        max(CASE WHEN type = '3' AND time = 0 THEN 1 END) AS early,
+        max(CASE WHEN type IN ('5', '6', '7', '8') AND time > 0 AND time < {MAX_TIME}
+                 THEN time END) AS last_end
+      FROM e GROUP BY collection_id, instance_index),
+c AS (SELECT collection_id,
+             CAST(max(last_end) - min(first_schedule) AS DOUBLE) / CAST({MICROS} AS DOUBLE)
+               AS run_seconds
+      FROM i WHERE first_schedule IS NOT NULL OR early IS NOT NULL
+      GROUP BY collection_id
+      HAVING count(CASE WHEN early IS NOT NULL OR last_end IS NULL OR last_end < last_schedule
+                        THEN 1 END) = 0),
+f AS (SELECT run_seconds, count(*) AS collections FROM c GROUP BY run_seconds)
+SELECT run_seconds, CAST(collections AS BIGINT) AS collections,
+       CAST(sum(collections) OVER (ORDER BY run_seconds) AS DOUBLE)
+         / CAST(sum(collections) OVER () AS DOUBLE) * 100.0 AS cum_pct
+FROM f
+"""
+
+
 def _usage_seconds(value: str) -> Column:
     """Usage times interval length in seconds, for valid intervals only."""
     dur = F.col("end_time") - F.col("start_time")
@@ -526,3 +602,6 @@ def run_usage_interval_quarantine(spark: SparkSession, base_dir: str) -> DataFra
     usage_interval_quarantine(_usage(spark, base_dir), work + "/clean_usage", work + "/quarantine")
     return spark.read.parquet(work + "/quarantine").select("shard_file", "line_no", "reason")
 
+
+def run_collection_runtime_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return collection_runtime_cdf(_events(spark, base_dir))
