@@ -15,6 +15,8 @@ CASES = [
     ("vm_summary_consistency", RR.run_vm_summary_consistency, RR.VM_SUMMARY_CONSISTENCY_SQL),
     ("readings_hourly_profile", RR.run_readings_hourly_profile, RR.READINGS_HOURLY_PROFILE_SQL),
     ("vm_rolling_peak", RR.run_vm_rolling_peak, RR.VM_ROLLING_PEAK_SQL),
+    ("readings_vs_table_avgcpu_cdf", RR.run_readings_vs_table_avgcpu_cdf,
+     RR.READINGS_VS_TABLE_AVGCPU_CDF_SQL),
 ]
 
 

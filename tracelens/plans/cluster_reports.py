@@ -367,6 +367,75 @@ GROUP BY ALL
 """
 
 
+HOUR_US = 3_600_000_000
+
+
+def machine_hourly_load(usage: DataFrame) -> DataFrame:
+    """Per machine and trace hour: the instances that ran on it, the CPU- and
+    memory-seconds they used (divided by 3,600 this is the mean load over the
+    hour), the highest summed average CPU and memory of any 5-minute window in
+    the hour, and the largest single-instance peak CPU and memory.
+
+    A record belongs to the window ending at the first boundary at or after its
+    end, and the window to the hour holding its last microsecond. Usage is
+    summed per (machine, window) first, so the hour step reads one row per
+    window; both steps aggregate partially before their shuffle.
+    """
+    d = distinct_usage(usage).filter(
+        F.col("machine_id").isNotNull() & (F.col("end_time") > F.col("start_time")))
+    end = F.col("end_time")
+    d = d.withColumn("window_end", end + F.pmod(-end, F.lit(WINDOW_US)))
+    d = d.withColumn("hour", F.floor((F.col("window_end") - F.lit(1)) / F.lit(HOUR_US))
+                     .cast("bigint"))
+    windows = (d.groupBy("machine_id", "hour", "window_end")
+               .agg(F.sum("average_cpu").alias("_wcpu"),
+                    F.sum("average_memory").alias("_wmem"),
+                    F.sum(_usage_seconds("average_cpu")).alias("_cpu_s"),
+                    F.sum(_usage_seconds("average_memory")).alias("_mem_s"),
+                    F.max("maximum_cpu").alias("_pcpu"),
+                    F.max("maximum_memory").alias("_pmem")))
+    hours = (windows.groupBy("machine_id", "hour")
+             .agg(F.count(F.lit(1)).alias("windows"),
+                  F.coalesce(F.sum("_cpu_s"), F.lit(0.0)).alias("cpu_seconds"),
+                  F.coalesce(F.sum("_mem_s"), F.lit(0.0)).alias("memory_seconds"),
+                  F.max("_wcpu").alias("peak_window_cpu"),
+                  F.max("_wmem").alias("peak_window_memory"),
+                  F.max("_pcpu").alias("peak_instance_cpu"),
+                  F.max("_pmem").alias("peak_instance_memory")))
+    instances = (d.groupBy("machine_id", "hour")
+                 .agg(F.count_distinct(*INSTANCE).alias("instances")))
+    return hours.join(instances, on=["machine_id", "hour"], how="inner").select(
+        "machine_id", "hour", "instances", "windows", "cpu_seconds", "memory_seconds",
+        "peak_window_cpu", "peak_window_memory", "peak_instance_cpu", "peak_instance_memory")
+
+
+MACHINE_HOURLY_LOAD_SQL = f"""
+WITH d AS (
+  SELECT *, CAST(floor((window_end - 1) / {HOUR_US}) AS BIGINT) AS hour FROM (
+    SELECT *, end_time + ((-end_time) % {WINDOW_US} + {WINDOW_US}) % {WINDOW_US} AS window_end
+    FROM ({DISTINCT_USAGE_SQL}) WHERE machine_id IS NOT NULL AND end_time > start_time)),
+w AS (
+  SELECT machine_id, hour, window_end, sum(average_cpu) AS wcpu, sum(average_memory) AS wmem,
+         sum({_usage_seconds_sql('average_cpu')}) AS cpu_s,
+         sum({_usage_seconds_sql('average_memory')}) AS mem_s,
+         max(maximum_cpu) AS pcpu, max(maximum_memory) AS pmem
+  FROM d GROUP BY machine_id, hour, window_end),
+h AS (
+  SELECT machine_id, hour, CAST(count(*) AS BIGINT) AS windows,
+         coalesce(sum(cpu_s), 0.0) AS cpu_seconds, coalesce(sum(mem_s), 0.0) AS memory_seconds,
+         max(wcpu) AS peak_window_cpu, max(wmem) AS peak_window_memory,
+         max(pcpu) AS peak_instance_cpu, max(pmem) AS peak_instance_memory
+  FROM w GROUP BY machine_id, hour),
+i AS (
+  SELECT machine_id, hour,
+         CAST(count(DISTINCT (collection_id, instance_index)) AS BIGINT) AS instances
+  FROM d GROUP BY machine_id, hour)
+SELECT h.machine_id, h.hour, i.instances, h.windows, h.cpu_seconds, h.memory_seconds,
+       h.peak_window_cpu, h.peak_window_memory, h.peak_instance_cpu, h.peak_instance_memory
+FROM h JOIN i ON h.machine_id = i.machine_id AND h.hour = i.hour
+"""
+
+
 def request_vs_usage(events: DataFrame, usage: DataFrame) -> DataFrame:
     """Requested resources (latest request by time) against peak usage, per
     instance with usage. Both sides are aggregated to one row per instance
@@ -581,6 +650,10 @@ def run_machine_usage_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return machine_usage_windows(_usage(spark, base_dir))
 
 
+def run_machine_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    return machine_hourly_load(_usage(spark, base_dir))
+
+
 def run_request_vs_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return request_vs_usage(_events(spark, base_dir), _usage(spark, base_dir))
 

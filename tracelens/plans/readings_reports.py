@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import is_value, nan_to_null
-from tracelens.operators.distribution import banded_running_sum
+from tracelens.operators.distribution import banded_running_sum, empirical_cdf
 from tracelens.operators.windows import exponential_smoothing, trailing_window
 from tracelens.session import new_work_dir
 from tracelens.tables import read_table
@@ -250,6 +250,49 @@ def vm_cpu_ewma(readings: DataFrame, alpha: float = 0.5) -> DataFrame:
     return exponential_smoothing(pts, "vmid", "timestamp", "avgcpu", alpha)
 
 
+def readings_vs_table_avgcpu_cdf(vms: DataFrame, readings: DataFrame) -> DataFrame:
+    """Exact CDF of each VM's average CPU recomputed from its readings
+    (``source`` = ``readings``) beside the CDF of the VM table's ``avgcpu``
+    (``source`` = ``table``), both over the VMs present in both tables.
+
+    A reading counts once per distinct (vmid, timestamp, avgcpu); NaN counts as
+    missing. Readings are summed as decimals to a millionth of a percent, so a
+    VM's mean does not depend on the order its readings are added in. Readings
+    are reduced to one row per VM before the VM table is joined; the two value
+    sets share one banded running sum.
+    """
+    a = nan_to_null("avgcpu")
+    r = (readings.select("vmid", "timestamp", a.alias("a")).filter(F.col("a").isNotNull())
+         .dropDuplicates(["vmid", "timestamp", "a"]))
+    per_vm = r.groupBy("vmid").agg(
+        (F.sum(F.col("a").cast(MEAN_DECIMAL)).cast("double")
+         / F.count(F.lit(1)).cast("double")).alias("value"))
+    recomputed = (per_vm.join(vms.select("vmid"), on="vmid", how="left_semi")
+                  .select(F.lit("readings").alias("source"), "value"))
+    summary = (vms.join(per_vm.select("vmid"), on="vmid", how="left_semi")
+               .select(F.lit("table").alias("source"), nan_to_null("avgcpu").alias("value")))
+    return empirical_cdf(recomputed.unionByName(summary), "value", ["source"])
+
+
+MEAN_DECIMAL = "decimal(38,6)"
+
+READINGS_VS_TABLE_AVGCPU_CDF_SQL = f"""
+WITH r AS (SELECT DISTINCT vmid, timestamp, CASE WHEN isnan(avgcpu) THEN NULL ELSE avgcpu END AS a
+           FROM vm_cpu_readings),
+p AS (SELECT vmid, CAST(sum(CAST(a AS {MEAN_DECIMAL.upper()})) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS v
+      FROM r WHERE a IS NOT NULL GROUP BY vmid),
+vals AS (SELECT 'readings' AS source, v FROM p WHERE vmid IN (SELECT vmid FROM vmtable)
+         UNION ALL
+         SELECT 'table' AS source, CASE WHEN isnan(avgcpu) THEN NULL ELSE avgcpu END AS v
+         FROM vmtable WHERE vmid IN (SELECT vmid FROM p)),
+f AS (SELECT source, v AS bucket, count(*) AS freq FROM vals WHERE v IS NOT NULL GROUP BY ALL)
+SELECT source, bucket,
+       CAST(sum(freq) OVER (PARTITION BY source ORDER BY bucket) AS DOUBLE)
+         / CAST(sum(freq) OVER (PARTITION BY source) AS DOUBLE) * 100.0 AS cum_pct
+FROM f
+"""
+
+
 # --- runners over stored tables ---------------------------------------------
 
 def _readings(spark, base_dir):
@@ -294,5 +337,9 @@ def run_vm_rolling_peak(spark: SparkSession, base_dir: str) -> DataFrame:
     return vm_rolling_peak(_readings(spark, base_dir))
 
 
+def run_readings_vs_table_avgcpu_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings_vs_table_avgcpu_cdf(_vms(spark, base_dir), _readings(spark, base_dir))
+
+
 def run_vm_cpu_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
     return vm_cpu_ewma(_readings(spark, base_dir))

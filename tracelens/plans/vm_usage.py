@@ -191,10 +191,54 @@ FROM vmtable WHERE vmcreated <> 0 GROUP BY ALL
 """
 
 
+DAY = 86_400
+
+
+def subscription_growth_daily(vms: DataFrame) -> DataFrame:
+    """Per subscription and trace day: VMs created, cores requested and the
+    core-hours of the VMs created that day, with running totals over the
+    subscription's days. VMs already running at the start of the trace are left
+    out. Rows are summed per (subscription, day) before the window, so even the
+    heaviest subscription brings at most one row per day to it.
+    """
+    created = vms.filter(F.col("vmcreated").isNotNull() & (F.col("vmcreated") != 0))
+    daily = (created.groupBy("subscriptionid",
+                             F.floor(F.col("vmcreated") / F.lit(DAY)).cast("bigint").alias("day"))
+             .agg(F.count(F.lit(1)).alias("created_vms"),
+                  F.coalesce(F.sum(decode_cores().cast("bigint")), F.lit(0)).cast("bigint")
+                  .alias("created_cores"),
+                  F.sum(core_seconds()).alias("_cs")))
+    w = (Window.partitionBy("subscriptionid").orderBy("day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select(
+        "subscriptionid", "day", "created_vms", "created_cores",
+        seconds_to_hours("_cs").alias("core_hours_started"),
+        F.sum("created_vms").over(w).cast("bigint").alias("cum_vms"),
+        seconds_to_hours(F.sum(F.coalesce("_cs", F.lit(0))).over(w)).alias("cum_core_hours"))
+
+
+SUBSCRIPTION_GROWTH_DAILY_SQL = f"""
+WITH d AS (
+  SELECT subscriptionid, CAST(floor(vmcreated / {DAY}) AS BIGINT) AS day,
+         CAST(count(*) AS BIGINT) AS created_vms,
+         CAST(coalesce(sum({_CORES_SQL}), 0) AS BIGINT) AS created_cores,
+         coalesce(sum({_LIFE_SQL} * {_CORES_SQL}), 0) AS cs
+  FROM vmtable WHERE vmcreated IS NOT NULL AND vmcreated <> 0 GROUP BY ALL)
+SELECT subscriptionid, day, created_vms, created_cores, CAST(cs AS DOUBLE) / 3600 AS core_hours_started,
+       CAST(sum(created_vms) OVER (PARTITION BY subscriptionid ORDER BY day) AS BIGINT) AS cum_vms,
+       CAST(sum(cs) OVER (PARTITION BY subscriptionid ORDER BY day) AS DOUBLE) / 3600 AS cum_core_hours
+FROM d
+"""
+
+
 def _vms(spark, base_dir):
     return read_table(spark, base_dir, "vmtable")
 
 
+def run_subscription_growth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscription_growth_daily(_vms(spark, base_dir))
+
+
 def run_core_hours_by_subscription(spark: SparkSession, base_dir: str) -> DataFrame:
     return core_hours_by_subscription(_vms(spark, base_dir))
 
