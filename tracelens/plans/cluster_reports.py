@@ -293,6 +293,34 @@ FROM f
 """
 
 
+def collection_size_cdf(events: DataFrame) -> DataFrame:
+    """Exact CDF of collection sizes: per collection, the distinct instances
+    seen in its finished-shard events, then one point per distinct size with the
+    number of collections and the percent at or below it (the cluster-trace
+    counterpart of the deployment-size distribution). Counting distinct
+    instances needs no deduplication of repeated events, and a collection with
+    very many instances is combined map-side."""
+    sizes = (finished_only(events).filter(F.col("instance_index").isNotNull())
+             .groupBy("collection_id")
+             .agg(F.count_distinct("instance_index").alias("instances")))
+    freq = frequency_table(sizes, "instances", bucket="instances", freq="collections",
+                           drop_nan=False)
+    cdf = cumulative_percent(freq, bucket="instances", freq="collections", keep_counts=True)
+    return cdf.select("instances", "collections", "cum_pct")
+
+
+COLLECTION_SIZE_CDF_SQL = """
+WITH c AS (SELECT collection_id, count(DISTINCT instance_index) AS instances FROM instance_events
+           WHERE shard_file LIKE '%.json.gz' AND instance_index IS NOT NULL
+           GROUP BY collection_id),
+f AS (SELECT instances, count(*) AS collections FROM c GROUP BY instances)
+SELECT CAST(instances AS BIGINT) AS instances, CAST(collections AS BIGINT) AS collections,
+       CAST(sum(collections) OVER (ORDER BY instances) AS DOUBLE)
+         / CAST(sum(collections) OVER () AS DOUBLE) * 100.0 AS cum_pct
+FROM f
+"""
+
+
 def _usage_seconds(value: str) -> Column:
     """Usage times interval length in seconds, for valid intervals only."""
     dur = F.col("end_time") - F.col("start_time")
@@ -678,3 +706,7 @@ def run_usage_interval_quarantine(spark: SparkSession, base_dir: str) -> DataFra
 
 def run_collection_runtime_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
     return collection_runtime_cdf(_events(spark, base_dir))
+
+
+def run_collection_size_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return collection_size_cdf(_events(spark, base_dir))
