@@ -23,6 +23,7 @@ CASES = [
     ("usage_interval_quarantine", C.run_usage_interval_quarantine, C.USAGE_INTERVAL_QUARANTINE_SQL),
     ("collection_runtime_cdf", C.run_collection_runtime_cdf, C.COLLECTION_RUNTIME_CDF_SQL),
     ("collection_size_cdf", C.run_collection_size_cdf, C.COLLECTION_SIZE_CDF_SQL),
+    ("instance_cpu_cdf", C.run_instance_cpu_cdf, C.INSTANCE_CPU_CDF_SQL),
 ]
 
 

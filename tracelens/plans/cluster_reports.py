@@ -353,6 +353,48 @@ FROM ({DISTINCT_USAGE_SQL}) GROUP BY collection_id
 """
 
 
+def instance_cpu_cdf(usage: DataFrame) -> DataFrame:
+    """Exact CDFs of per-instance CPU use over the trace, the cluster-trace
+    counterpart of the VM CPU distributions: ``metric`` ``mean`` is the
+    time-weighted mean of average CPU over an instance's valid usage records,
+    ``peak`` the highest maximum CPU among them. Records are deduplicated first;
+    both metrics come from one aggregation per instance, and the two curves
+    share one banded running sum."""
+    d = distinct_usage(usage).filter(F.col("end_time") > F.col("start_time"))
+    dur = (F.col("end_time") - F.col("start_time")).cast("double")
+    has_avg = F.col("average_cpu").isNotNull()
+    per_instance = d.groupBy(*INSTANCE).agg(
+        F.try_divide(F.sum(F.when(has_avg, F.col("average_cpu") * dur)),
+                     F.sum(F.when(has_avg, dur))).alias("mean"),
+        F.max("maximum_cpu").alias("peak"))
+    long = per_instance.select(F.explode(F.array(
+        F.struct(F.lit("mean").alias("metric"), F.col("mean").alias("v")),
+        F.struct(F.lit("peak").alias("metric"), F.col("peak").alias("v")),
+    )).alias("_m")).select("_m.metric", "_m.v")
+    freq = frequency_table(long, "v", ["metric"], freq="instances")
+    cdf = cumulative_percent(freq, ["metric"], freq="instances", keep_counts=True)
+    return cdf.select("metric", "bucket", "instances", "cum_pct")
+
+
+INSTANCE_CPU_CDF_SQL = f"""
+WITH d AS (SELECT * FROM ({DISTINCT_USAGE_SQL}) WHERE end_time > start_time),
+i AS (SELECT collection_id, instance_index,
+             sum(CASE WHEN average_cpu IS NOT NULL
+                      THEN average_cpu * CAST(end_time - start_time AS DOUBLE) END)
+               / sum(CASE WHEN average_cpu IS NOT NULL
+                          THEN CAST(end_time - start_time AS DOUBLE) END) AS mean,
+             max(maximum_cpu) AS peak
+      FROM d GROUP BY collection_id, instance_index),
+l AS (SELECT 'mean' AS metric, mean AS v FROM i UNION ALL SELECT 'peak' AS metric, peak AS v FROM i),
+f AS (SELECT metric, v AS bucket, CAST(count(*) AS BIGINT) AS instances FROM l
+      WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY metric, v)
+SELECT metric, bucket, instances,
+       CAST(sum(instances) OVER (PARTITION BY metric ORDER BY bucket) AS DOUBLE)
+         / CAST(sum(instances) OVER (PARTITION BY metric) AS DOUBLE) * 100.0 AS cum_pct
+FROM f
+"""
+
+
 def top_collections_by_cpu(usage: DataFrame, k: int = 10) -> DataFrame:
     """The k collections with the most CPU-seconds, ties to the smaller id."""
     totals = collection_cpu_usage(usage).select("collection_id", "cpu_seconds")
@@ -670,6 +712,10 @@ def run_collection_cpu_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return collection_cpu_usage(_usage(spark, base_dir))
 
 
+def run_instance_cpu_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return instance_cpu_cdf(_usage(spark, base_dir))
+
+
 def run_top_collections_by_cpu(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_collections_by_cpu(_usage(spark, base_dir))
 
