@@ -21,8 +21,13 @@ from tracelens.functions.columns import is_value
 DEFAULT_BANDS = 64
 
 
-def _band_splits(df: DataFrame, order_col: str, bands: int) -> list[float]:
-    """Approximate quantile splits of ``order_col``; at most ``bands - 1`` values."""
+def band_splits(df: DataFrame, order_col: str, bands: int = DEFAULT_BANDS) -> list[float]:
+    """Approximate quantile splits of ``order_col``; at most ``bands - 1`` values.
+
+    Any splits give an exact running sum; they only balance the work. Taking
+    them from the raw rows rather than from an aggregated table costs one scan
+    with quantile sketches merged map-side, and no shuffle of the rows.
+    """
     if bands <= 1:
         return []
     probs = [i / bands for i in range(1, bands)]
@@ -51,7 +56,7 @@ def banded_running_sum(df: DataFrame, order_col: str, value_cols: list[str],
     """
     group_cols = list(group_cols)
     if splits is None:
-        splits = _band_splits(df, order_col, bands)
+        splits = band_splits(df, order_col, bands)
     banded = df.withColumn("_band", band_of(F.col(order_col), splits))
 
     band_totals = banded.groupBy(*group_cols, "_band").agg(

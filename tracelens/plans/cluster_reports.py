@@ -17,7 +17,7 @@ from tracelens.functions.labels import (
     END_TYPES, EVICT, SCHEDULE, SUBMIT, TERMINAL_TYPES, event_type_name,
 )
 from tracelens.operators.distribution import cumulative_percent, frequency_table
-from tracelens.session import new_work_dir
+from tracelens.session import cut_lineage, new_work_dir
 from tracelens.tables import read_table
 
 MAX_TIME = 9223372036854775807
@@ -359,7 +359,8 @@ def instance_cpu_cdf(usage: DataFrame) -> DataFrame:
     time-weighted mean of average CPU over an instance's valid usage records,
     ``peak`` the highest maximum CPU among them. Records are deduplicated first;
     both metrics come from one aggregation per instance, and the two curves
-    share one banded running sum."""
+    share one banded running sum over the per-instance table, which is written
+    once to the shared checkpoint folder."""
     d = distinct_usage(usage).filter(F.col("end_time") > F.col("start_time"))
     dur = (F.col("end_time") - F.col("start_time")).cast("double")
     has_avg = F.col("average_cpu").isNotNull()
@@ -367,7 +368,9 @@ def instance_cpu_cdf(usage: DataFrame) -> DataFrame:
         F.try_divide(F.sum(F.when(has_avg, F.col("average_cpu") * dur)),
                      F.sum(F.when(has_avg, dur))).alias("mean"),
         F.max("maximum_cpu").alias("peak"))
-    long = per_instance.select(F.explode(F.array(
+    # Written once: the band splits and the curve both read it, and the usage
+    # deduplication behind it (a shuffle of the whole table) runs only once.
+    long = cut_lineage(per_instance).select(F.explode(F.array(
         F.struct(F.lit("mean").alias("metric"), F.col("mean").alias("v")),
         F.struct(F.lit("peak").alias("metric"), F.col("peak").alias("v")),
     )).alias("_m")).select("_m.metric", "_m.v")

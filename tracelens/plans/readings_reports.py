@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import is_value, nan_to_null
-from tracelens.operators.distribution import banded_running_sum, empirical_cdf
+from tracelens.operators.distribution import band_splits, banded_running_sum, empirical_cdf
 from tracelens.operators.windows import exponential_smoothing, trailing_window
-from tracelens.session import new_work_dir
+from tracelens.session import cut_lineage, new_work_dir
 from tracelens.tables import read_table
 
 SLOT = 300
@@ -138,11 +138,13 @@ def exact_percentile(df: DataFrame, key: str, value: str, p_percent: int,
 
     Values are counted per (key, value), and the running count per key comes
     from the banded running sum, so one key's values spread over many tasks.
+    The band splits come from the raw values, so the count per (key, value)
+    is shuffled once, not once more to find the splits.
     The comparison ``100 * running >= p * total`` is exact integer arithmetic.
     """
-    freq = (df.filter(is_value(F.col(value))).groupBy(key, value)
-            .agg(F.count(F.lit(1)).alias("_n")))
-    run = banded_running_sum(freq, value, ["_n"], [key])
+    values = df.filter(is_value(F.col(value)))
+    freq = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    run = banded_running_sum(freq, value, ["_n"], [key], splits=band_splits(values, value))
     hit = F.col("running__n") * F.lit(100) >= F.col("total__n") * F.lit(p_percent)
     return run.filter(hit).groupBy(key).agg(F.min(value).alias(out))
 
@@ -267,6 +269,9 @@ def readings_vs_table_avgcpu_cdf(vms: DataFrame, readings: DataFrame) -> DataFra
     per_vm = r.groupBy("vmid").agg(
         (F.sum(F.col("a").cast(MEAN_DECIMAL)).cast("double")
          / F.count(F.lit(1)).cast("double")).alias("value"))
+    # Written once: it is read by both sides, by the band splits and by the
+    # curve, and the readings behind it are the largest table of the trace.
+    per_vm = cut_lineage(per_vm)
     recomputed = (per_vm.join(vms.select("vmid"), on="vmid", how="left_semi")
                   .select(F.lit("readings").alias("source"), "value"))
     summary = (vms.join(per_vm.select("vmid"), on="vmid", how="left_semi")
