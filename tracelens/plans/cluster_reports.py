@@ -262,7 +262,8 @@ def collection_runtimes(events: DataFrame) -> DataFrame:
 def collection_runtime_cdf(events: DataFrame) -> DataFrame:
     """Exact CDF of collection run times (seconds): one point per distinct
     run time with the number of collections and the percent at or below it."""
-    runs = collection_runtimes(events)
+    # Written once, so the band splits do not re-run the event aggregations.
+    runs = cut_lineage(collection_runtimes(events).select("run_seconds"))
     freq = frequency_table(runs, "run_seconds", bucket="run_seconds", freq="collections")
     cdf = cumulative_percent(freq, bucket="run_seconds", freq="collections", keep_counts=True)
     return cdf.select("run_seconds", "collections", "cum_pct")
@@ -303,6 +304,8 @@ def collection_size_cdf(events: DataFrame) -> DataFrame:
     sizes = (finished_only(events).filter(F.col("instance_index").isNotNull())
              .groupBy("collection_id")
              .agg(F.count_distinct("instance_index").alias("instances")))
+    # Written once, so the band splits do not re-run the count over the events.
+    sizes = cut_lineage(sizes.select("instances"))
     freq = frequency_table(sizes, "instances", bucket="instances", freq="collections",
                            drop_nan=False)
     cdf = cumulative_percent(freq, bucket="instances", freq="collections", keep_counts=True)
