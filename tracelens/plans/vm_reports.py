@@ -291,7 +291,8 @@ FROM (SELECT vmcategory, s, count(*) AS freq FROM (
 TRACE_END = 2_591_700
 
 
-def vm_lifetime_survival(vms: DataFrame, trace_end: int = TRACE_END) -> DataFrame:
+def vm_lifetime_survival(vms: DataFrame, trace_end: int = TRACE_END,
+                         group_cols: list[str] | tuple = ()) -> DataFrame:
     """Kaplan-Meier survival curve of VM lifetime by whole hour.
 
     VMs created inside the trace with a known deletion time count; a VM whose
@@ -302,41 +303,61 @@ def vm_lifetime_survival(vms: DataFrame, trace_end: int = TRACE_END) -> DataFram
     it, and ``survival`` is the product of ``1 - deaths / at_risk`` up to ``h``,
     the chance of living past hour ``h``. The VMs are counted per hour first,
     so both windows run over at most one row per hour of the trace (721 for 30
-    days), whatever the number of VMs.
+    days) and group, whatever the number of VMs. With ``group_cols`` each group
+    (rows with a null group key left out) gets its own curve.
     """
+    group_cols = list(group_cols)
     life = lifetime_seconds()
     censored = F.col("vmdeleted") >= F.lit(trace_end)
     known = vms.filter((F.col("vmcreated") > 0) & life.isNotNull())
-    per_hour = known.groupBy(F.floor(life / F.lit(3600)).cast("bigint").alias("hour")).agg(
+    for g in group_cols:
+        known = known.filter(F.col(g).isNotNull())
+    per_hour = known.groupBy(*group_cols,
+                             F.floor(life / F.lit(3600)).cast("bigint").alias("hour")).agg(
         F.count(F.when(~censored, F.lit(1))).alias("deaths"),
         F.count(F.when(censored, F.lit(1))).alias("censored"))
-    from_here = (Window.orderBy(F.col("hour").desc())
+    from_here = (Window.partitionBy(*group_cols).orderBy(F.col("hour").desc())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     risk = per_hour.select(
-        "hour", F.sum(F.col("deaths") + F.col("censored")).over(from_here).cast("bigint")
+        *group_cols, "hour",
+        F.sum(F.col("deaths") + F.col("censored")).over(from_here).cast("bigint")
         .alias("at_risk"), "deaths", "censored")
-    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = (Window.partitionBy(*group_cols).orderBy("hour")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hazard = F.col("deaths").cast("double") / F.col("at_risk").cast("double")
-    return risk.select("hour", "at_risk", "deaths", "censored",
+    return risk.select(*group_cols, "hour", "at_risk", "deaths", "censored",
                        F.product(F.lit(1.0) - hazard).over(so_far).alias("survival"))
 
 
-VM_LIFETIME_SURVIVAL_SQL = f"""
-WITH k AS (SELECT CAST(floor(CASE WHEN vmdeleted - vmcreated < 300 THEN 300
+def vm_lifetime_survival_by_category(vms: DataFrame, trace_end: int = TRACE_END) -> DataFrame:
+    """The censored lifetime survival curve separately for each VM category."""
+    return vm_lifetime_survival(vms, trace_end, ["vmcategory"])
+
+
+def _survival_sql(group: str = "") -> str:
+    g = f"{group}, " if group else ""
+    part = f"PARTITION BY {group} " if group else ""
+    keep = f" AND {group} IS NOT NULL" if group else ""
+    return f"""
+WITH k AS (SELECT {g}CAST(floor(CASE WHEN vmdeleted - vmcreated < 300 THEN 300
                                   ELSE vmdeleted - vmcreated END / 3600) AS BIGINT) AS hour,
                   vmdeleted >= {TRACE_END} AS cens
-           FROM vmtable WHERE vmcreated > 0 AND vmdeleted IS NOT NULL),
-h AS (SELECT hour, CAST(count(*) FILTER (WHERE NOT cens) AS BIGINT) AS deaths,
-             CAST(count(*) FILTER (WHERE cens) AS BIGINT) AS censored FROM k GROUP BY hour),
-r AS (SELECT hour, CAST(sum(deaths + censored) OVER (ORDER BY hour DESC ROWS BETWEEN
+           FROM vmtable WHERE vmcreated > 0 AND vmdeleted IS NOT NULL{keep}),
+h AS (SELECT {g}hour, CAST(count(*) FILTER (WHERE NOT cens) AS BIGINT) AS deaths,
+             CAST(count(*) FILTER (WHERE cens) AS BIGINT) AS censored FROM k GROUP BY ALL),
+r AS (SELECT {g}hour, CAST(sum(deaths + censored) OVER ({part}ORDER BY hour DESC ROWS BETWEEN
              UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS at_risk, deaths, censored FROM h)
-SELECT hour, at_risk, deaths, censored,
-       product(1.0 - CAST(deaths AS DOUBLE) / CAST(at_risk AS DOUBLE)) OVER (ORDER BY hour ROWS
+SELECT {g}hour, at_risk, deaths, censored,
+       product(1.0 - CAST(deaths AS DOUBLE) / CAST(at_risk AS DOUBLE)) OVER ({part}ORDER BY hour ROWS
          BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
 FROM r
 """
 
 
+VM_LIFETIME_SURVIVAL_SQL = _survival_sql()
+VM_LIFETIME_SURVIVAL_BY_CATEGORY_SQL = _survival_sql("vmcategory")
+
+
 # --- range-limited curves (as charted) --------------------------------------
 
 def cpu_cdf_in_range(vms: DataFrame, curves: DataFrame, lo: float = 1, hi: float = 100) -> DataFrame:
@@ -610,5 +631,9 @@ def run_vm_lifetime_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     return vm_lifetime_survival(read_table(spark, base_dir, "vmtable"))
 
 
+def run_vm_lifetime_survival_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vm_lifetime_survival_by_category(read_table(spark, base_dir, "vmtable"))
+
+
 def run_vm_trace_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return vm_trace_load(read_table(spark, base_dir, "vmtable"))
