@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions.columns import core_seconds, decode_cores, lifetime_seconds, percent_of, seconds_to_hours
+from tracelens.functions.columns import (
+    core_seconds, decode_cores, lifetime_seconds, nan_to_null, percent_of, seconds_to_hours,
+)
 from tracelens.tables import read_table
 
 SLOT = 300
@@ -191,6 +193,51 @@ FROM vmtable WHERE vmcreated <> 0 GROUP BY ALL
 """
 
 
+# Lifetime classes in hours: under one hour, one hour to a day, a day or more.
+LIFETIME_CLASS_EDGES = (1, 24)
+
+
+def lifetime_class(edges: tuple[int, int] = LIFETIME_CLASS_EDGES) -> Column:
+    """``<1h``, ``1-24h`` or ``>=24h`` from the floored lifetime; null when
+    the lifetime is unknown."""
+    life = lifetime_seconds()
+    short, long_ = edges
+    return (F.when(life.isNull(), F.lit(None).cast("string"))
+            .when(life < F.lit(short * 3600), F.lit(f"<{short}h"))
+            .when(life < F.lit(long_ * 3600), F.lit(f"{short}-{long_}h"))
+            .otherwise(F.lit(f">={long_}h")))
+
+
+def utilisation_by_lifetime_class(vms: DataFrame) -> DataFrame:
+    """Per VM category and lifetime class: VM rows, mean average CPU, mean
+    P95 max CPU and core-hours, to see whether short-lived VMs load their cores
+    differently from long-lived ones. Rows with a missing category or lifetime
+    are left out; NaN CPU values count as missing. One partially aggregated
+    ``groupBy`` over at most nine keys."""
+    return (vms.select("vmcategory", lifetime_class().alias("lifetime_class"),
+                       nan_to_null("avgcpu").alias("_a"), nan_to_null("p95maxcpu").alias("_p"),
+                       core_seconds().alias("_cs"))
+            .filter(F.col("vmcategory").isNotNull() & F.col("lifetime_class").isNotNull())
+            .groupBy("vmcategory", "lifetime_class")
+            .agg(F.count(F.lit(1)).alias("vm_rows"), F.avg("_a").alias("mean_avgcpu"),
+                 F.avg("_p").alias("mean_p95maxcpu"),
+                 seconds_to_hours(F.sum("_cs")).alias("core_hours")))
+
+
+UTILISATION_BY_LIFETIME_CLASS_SQL = f"""
+WITH b AS (SELECT vmcategory, {_LIFE_SQL} AS s, {_CORES_SQL} AS c,
+                  CASE WHEN isnan(avgcpu) THEN NULL ELSE avgcpu END AS a,
+                  CASE WHEN isnan(p95maxcpu) THEN NULL ELSE p95maxcpu END AS p
+           FROM vmtable WHERE vmcategory IS NOT NULL AND vmcreated IS NOT NULL
+             AND vmdeleted IS NOT NULL)
+SELECT vmcategory, CASE WHEN s < 3600 THEN '<1h' WHEN s < 86400 THEN '1-24h' ELSE '>=24h' END
+         AS lifetime_class,
+       CAST(count(*) AS BIGINT) AS vm_rows, avg(a) AS mean_avgcpu, avg(p) AS mean_p95maxcpu,
+       CAST(coalesce(sum(s * c), 0) AS DOUBLE) / 3600 AS core_hours
+FROM b GROUP BY ALL
+"""
+
+
 DAY = 86_400
 
 
@@ -235,6 +282,10 @@ def _vms(spark, base_dir):
     return read_table(spark, base_dir, "vmtable")
 
 
+def run_utilisation_by_lifetime_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    return utilisation_by_lifetime_class(_vms(spark, base_dir))
+
+
 def run_subscription_growth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return subscription_growth_daily(_vms(spark, base_dir))
 
