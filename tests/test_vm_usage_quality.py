@@ -20,6 +20,8 @@ CASES = [
     ("subscription_growth_daily", U.run_subscription_growth_daily, U.SUBSCRIPTION_GROWTH_DAILY_SQL),
     ("utilisation_by_lifetime_class", U.run_utilisation_by_lifetime_class,
      U.UTILISATION_BY_LIFETIME_CLASS_SQL),
+    ("deployment_lifetime_spread", U.run_deployment_lifetime_spread,
+     U.DEPLOYMENT_LIFETIME_SPREAD_SQL),
     ("deployment_reconcile", RC.run_deployment_reconcile, RC.DEPLOYMENT_RECONCILE_SQL),
     ("subscription_reconcile", RC.run_subscription_reconcile, RC.SUBSCRIPTION_RECONCILE_SQL),
     ("vm_duplicate_report", Q.run_vm_duplicate_report, Q.VM_DUPLICATE_REPORT_SQL),

@@ -238,6 +238,36 @@ FROM b GROUP BY ALL
 """
 
 
+def deployment_lifetime_spread(vms: DataFrame) -> DataFrame:
+    """Per deployment: VM rows, first creation, last deletion, and the
+    shortest, longest and mean floored VM lifetime in hours (over the rows with
+    a known lifetime). A narrow spread means the deployment's VMs come and go
+    together, which is what makes a new VM's lifetime predictable from its
+    deployment. Lifetimes are summed as integer seconds and divided once; one
+    partially aggregated ``groupBy``, so a very large deployment is combined
+    map-side."""
+    life = lifetime_seconds()
+    return (vms.filter(F.col("deploymentid").isNotNull())
+            .groupBy("deploymentid")
+            .agg(F.count(F.lit(1)).alias("vm_rows"),
+                 F.min("vmcreated").alias("first_created"),
+                 F.max("vmdeleted").alias("last_deleted"),
+                 (F.min(life) / F.lit(3600)).alias("min_lifetime_hours"),
+                 (F.max(life) / F.lit(3600)).alias("max_lifetime_hours"),
+                 F.try_divide(F.sum(life).cast("double"), F.count(life).cast("double")
+                              * F.lit(3600.0)).alias("mean_lifetime_hours")))
+
+
+DEPLOYMENT_LIFETIME_SPREAD_SQL = f"""
+SELECT deploymentid, CAST(count(*) AS BIGINT) AS vm_rows, min(vmcreated) AS first_created,
+       max(vmdeleted) AS last_deleted, min({_LIFE_SQL}) / 3600 AS min_lifetime_hours,
+       max({_LIFE_SQL}) / 3600 AS max_lifetime_hours,
+       CAST(sum({_LIFE_SQL}) AS DOUBLE) / (CAST(count({_LIFE_SQL}) AS DOUBLE) * 3600.0)
+         AS mean_lifetime_hours
+FROM vmtable WHERE deploymentid IS NOT NULL GROUP BY deploymentid
+"""
+
+
 DAY = 86_400
 
 
@@ -286,6 +316,10 @@ def run_utilisation_by_lifetime_class(spark: SparkSession, base_dir: str) -> Dat
     return utilisation_by_lifetime_class(_vms(spark, base_dir))
 
 
+def run_deployment_lifetime_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    return deployment_lifetime_spread(_vms(spark, base_dir))
+
+
 def run_subscription_growth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return subscription_growth_daily(_vms(spark, base_dir))
 
