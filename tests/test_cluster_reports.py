@@ -15,6 +15,7 @@ CASES = [
     ("top_collections_by_cpu", C.run_top_collections_by_cpu, C.TOP_COLLECTIONS_BY_CPU_SQL),
     ("machine_usage_windows", C.run_machine_usage_windows, C.MACHINE_USAGE_WINDOWS_SQL),
     ("machine_hourly_load", C.run_machine_hourly_load, C.MACHINE_HOURLY_LOAD_SQL),
+    ("machine_evictions_hourly", C.run_machine_evictions_hourly, C.MACHINE_EVICTIONS_HOURLY_SQL),
     ("request_vs_usage", C.run_request_vs_usage, C.REQUEST_VS_USAGE_SQL),
     ("priority_usage_and_evictions", C.run_priority_usage_and_evictions,
      C.PRIORITY_USAGE_AND_EVICTIONS_SQL),

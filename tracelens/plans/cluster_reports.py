@@ -512,6 +512,31 @@ FROM h JOIN i ON h.machine_id = i.machine_id AND h.hour = i.hour
 """
 
 
+def machine_evictions_hourly(events: DataFrame) -> DataFrame:
+    """Per machine and trace hour: distinct eviction events and distinct
+    instances evicted, to find machines that keep pushing work off. Only
+    evictions inside the trace on a known machine count. Counting distinct
+    events needs the deduplicated table; the aggregation is partial, so a busy
+    machine is combined map-side."""
+    d = distinct_events(events).filter(
+        (F.col("type") == EVICT) & F.col("machine_id").isNotNull()
+        & (F.col("time") > 0) & (F.col("time") < F.lit(MAX_TIME)))
+    return (d.groupBy("machine_id",
+                      F.floor(F.col("time") / F.lit(HOUR_US)).cast("bigint").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("evictions"),
+                 F.count_distinct(*INSTANCE).alias("instances")))
+
+
+MACHINE_EVICTIONS_HOURLY_SQL = f"""
+SELECT machine_id, CAST(floor(time / {HOUR_US}) AS BIGINT) AS hour,
+       CAST(count(*) AS BIGINT) AS evictions,
+       CAST(count(DISTINCT (collection_id, instance_index)) AS BIGINT) AS instances
+FROM ({DISTINCT_EVENTS_SQL})
+WHERE type = '{EVICT}' AND machine_id IS NOT NULL AND time > 0 AND time < {MAX_TIME}
+GROUP BY ALL
+"""
+
+
 def request_vs_usage(events: DataFrame, usage: DataFrame) -> DataFrame:
     """Requested resources (latest request by time) against peak usage, per
     instance with usage. Both sides are aggregated to one row per instance
@@ -734,6 +759,10 @@ def run_machine_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return machine_hourly_load(_usage(spark, base_dir))
 
 
+def run_machine_evictions_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return machine_evictions_hourly(_events(spark, base_dir))
+
+
 def run_request_vs_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return request_vs_usage(_events(spark, base_dir), _usage(spark, base_dir))
 
