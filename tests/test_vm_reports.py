@@ -26,6 +26,7 @@ CASES = [
     ("maxcpu_cdf", R.run_maxcpu_cdf, R.MAXCPU_CDF_SQL),
     ("lifetime_cdf_by_category", R.run_lifetime_cdf_by_category, R.LIFETIME_CDF_BY_CATEGORY_SQL),
     ("vm_lifetime_survival", R.run_vm_lifetime_survival, R.VM_LIFETIME_SURVIVAL_SQL),
+    ("vm_peak_to_mean_cdf", R.run_vm_peak_to_mean_cdf, R.VM_PEAK_TO_MEAN_CDF_SQL),
     ("vm_lifetime_survival_by_category", R.run_vm_lifetime_survival_by_category,
      R.VM_LIFETIME_SURVIVAL_BY_CATEGORY_SQL),
     ("vm_trace_load", R.run_vm_trace_load, R.VM_TRACE_LOAD_SQL),

@@ -267,6 +267,42 @@ FROM (SELECT maxcpu AS bucket, CAST(count(*) AS BIGINT) AS freq FROM vmtable
 """
 
 
+def vm_peak_to_mean_cdf(vms: DataFrame) -> DataFrame:
+    """Exact CDFs of how bursty VMs are: ``metric`` ``max`` is max CPU over
+    average CPU, ``p95`` is P95 max CPU over average CPU, one point per
+    distinct ratio. Only VM rows with a positive average and a present peak
+    count; NaN counts as missing. A VM with a high ratio idles far below the
+    peak it must be able to reach, which bounds how far its cores can be
+    oversubscribed. Both curves share one banded running sum."""
+    avg = nan_to_null("avgcpu")
+    ok = avg > F.lit(0.0)
+    long = vms.select(F.explode(F.array(
+        F.struct(F.lit("max").alias("metric"),
+                 F.when(ok, nan_to_null("maxcpu") / avg).alias("v")),
+        F.struct(F.lit("p95").alias("metric"),
+                 F.when(ok, nan_to_null("p95maxcpu") / avg).alias("v")),
+    )).alias("_m")).select("_m.metric", "_m.v")
+    freq = frequency_table(long, "v", ["metric"])
+    return cumulative_percent(freq, ["metric"], keep_counts=True).select(
+        "metric", "bucket", "freq", "cum_pct")
+
+
+VM_PEAK_TO_MEAN_CDF_SQL = """
+WITH c AS (SELECT CASE WHEN isnan(avgcpu) THEN NULL ELSE avgcpu END AS a,
+                  CASE WHEN isnan(maxcpu) THEN NULL ELSE maxcpu END AS mx,
+                  CASE WHEN isnan(p95maxcpu) THEN NULL ELSE p95maxcpu END AS p
+           FROM vmtable),
+m AS (SELECT 'max' AS metric, mx / a AS v FROM c WHERE a > 0 AND mx IS NOT NULL
+      UNION ALL
+      SELECT 'p95' AS metric, p / a AS v FROM c WHERE a > 0 AND p IS NOT NULL),
+f AS (SELECT metric, v AS bucket, CAST(count(*) AS BIGINT) AS freq FROM m GROUP BY metric, v)
+SELECT metric, bucket, freq,
+       CAST(sum(freq) OVER (PARTITION BY metric ORDER BY bucket) AS DOUBLE)
+         / CAST(sum(freq) OVER (PARTITION BY metric) AS DOUBLE) * 100.0 AS cum_pct
+FROM f
+"""
+
+
 def lifetime_cdf_by_category(vms: DataFrame) -> DataFrame:
     """Exact, uncut lifetime CDF for each non-null VM category."""
     f = frequency_table(vms.filter(F.col("vmcategory").isNotNull()), lifetime_seconds(),
@@ -623,6 +659,10 @@ def run_maxcpu_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
     return maxcpu_cdf(read_table(spark, base_dir, "vmtable"))
 
 
+def run_vm_peak_to_mean_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vm_peak_to_mean_cdf(read_table(spark, base_dir, "vmtable"))
+
+
 def run_lifetime_cdf_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifetime_cdf_by_category(read_table(spark, base_dir, "vmtable"))
 

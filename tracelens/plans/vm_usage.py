@@ -122,6 +122,50 @@ def vm_concurrency_timeline(vms: DataFrame, last_slot: int = LAST_SLOT) -> DataF
                     F.sum(F.coalesce("dc", F.lit(0))).over(w).cast("bigint").alias("running_cores"))
 
 
+# CPU percents are carried as exact decimals (to a millionth of a percent), so
+# the running sums of used cores do not depend on the order deltas are added in.
+CPU_DECIMAL = "decimal(20,6)"
+
+
+def vm_cpu_demand_timeline(vms: DataFrame, last_slot: int = LAST_SLOT) -> DataFrame:
+    """For every 5-minute slot: running VMs and allocated cores, and the cores
+    they actually used by their average CPU (``sum(cores * avgcpu / 100)``) and
+    by their P95 max CPU, the headroom a placement policy could oversubscribe.
+    A VM with a missing CPU value holds its cores but adds no use. The same
+    sweep as the concurrency timeline: deltas are summed per slot before one
+    running sum over the fixed slot grid, so the work per VM is two rows."""
+    spark = vms.sparkSession
+    start = F.greatest(_ceil_slot(F.col("vmcreated")), F.lit(0).cast("bigint"))
+    end = _ceil_slot(F.col("vmdeleted"))
+    cores = F.coalesce(decode_cores().cast("bigint"), F.lit(0).cast("bigint"))
+
+    def used(c: str) -> Column:
+        return F.coalesce(nan_to_null(c).cast(CPU_DECIMAL) * cores, F.lit(0).cast(CPU_DECIMAL))
+    runs = (vms.select(start.alias("_s"), end.alias("_e"), cores.alias("_c"),
+                       used("avgcpu").alias("_ua"), used("p95maxcpu").alias("_up"))
+            .filter(F.col("_s").isNotNull() & F.col("_e").isNotNull()
+                    & (F.col("_s") < F.col("_e")) & (F.col("_s") <= F.lit(last_slot))))
+    ev = runs.select(F.explode(F.array(
+        F.struct(F.col("_s").alias("slot"), F.lit(1).cast("bigint").alias("dv"),
+                 F.col("_c").alias("dc"), F.col("_ua").alias("dua"), F.col("_up").alias("dup")),
+        F.struct(F.col("_e").alias("slot"), F.lit(-1).cast("bigint").alias("dv"),
+                 (-F.col("_c")).alias("dc"), (-F.col("_ua")).alias("dua"),
+                 (-F.col("_up")).alias("dup")),
+    )).alias("_d")).select("_d.*").filter(F.col("slot") <= F.lit(last_slot))
+    deltas = ev.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ["dv", "dc", "dua", "dup"]])
+    grid = spark.range(0, last_slot + 1, SLOT).select(F.col("id").alias("slot"))
+    d = grid.join(deltas, on="slot", how="left")
+    w = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def run(c: str) -> Column:
+        return F.sum(F.coalesce(c, F.lit(0))).over(w)
+    return d.select(
+        "slot", run("dv").cast("bigint").alias("running_vms"),
+        run("dc").cast("bigint").alias("running_cores"),
+        (run("dua").cast("double") / F.lit(100.0)).alias("used_cores_avg"),
+        (run("dup").cast("double") / F.lit(100.0)).alias("used_cores_p95"))
+
+
 def _timeline_sql(group: str) -> str:
     g = f"{group}, " if group else ""
     return f"""
@@ -132,6 +176,22 @@ WITH r AS (SELECT {g}greatest(vmcreated + ((-vmcreated) % 300 + 300) % 300, 0) A
 """
 
 
+VM_CPU_DEMAND_TIMELINE_SQL = f"""
+WITH r AS (SELECT greatest(vmcreated + ((-vmcreated) % 300 + 300) % 300, 0) AS s,
+                  vmdeleted + ((-vmdeleted) % 300 + 300) % 300 AS e,
+                  coalesce({_CORES_SQL}, 0) AS c,
+                  CASE WHEN isnan(avgcpu) THEN NULL ELSE avgcpu END AS a,
+                  CASE WHEN isnan(p95maxcpu) THEN NULL ELSE p95maxcpu END AS p
+           FROM vmtable WHERE vmcreated IS NOT NULL AND vmdeleted IS NOT NULL),
+g AS (SELECT range AS slot FROM range(0, {LAST_SLOT + 1}, {SLOT}))
+SELECT g.slot, CAST(count(r.s) AS BIGINT) AS running_vms,
+       CAST(coalesce(sum(r.c), 0) AS BIGINT) AS running_cores,
+       CAST(coalesce(sum(CAST(r.a AS DECIMAL(20,6)) * r.c), 0) AS DOUBLE) / 100.0 AS used_cores_avg,
+       CAST(coalesce(sum(CAST(r.p AS DECIMAL(20,6)) * r.c), 0) AS DOUBLE) / 100.0 AS used_cores_p95
+FROM g LEFT JOIN r ON r.s <= g.slot AND g.slot < r.e GROUP BY g.slot
+"""
+
+
 VM_CONCURRENCY_TIMELINE_SQL = f"""
 {_timeline_sql('')},
 g AS (SELECT range AS slot FROM range(0, {LAST_SLOT + 1}, {SLOT}))
@@ -336,6 +396,10 @@ def run_core_hours_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return core_hours_rollup(_vms(spark, base_dir))
 
 
+def run_vm_cpu_demand_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vm_cpu_demand_timeline(_vms(spark, base_dir))
+
+
 def run_vm_concurrency_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return vm_concurrency_timeline(_vms(spark, base_dir))
 
