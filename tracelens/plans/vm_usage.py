@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tracelens.functions.columns import (
     core_seconds, decode_cores, lifetime_seconds, nan_to_null, percent_of, seconds_to_hours,
 )
+from tracelens.plans.models import cpu_class
 from tracelens.tables import read_table
 
 SLOT = 300
@@ -328,6 +329,43 @@ FROM vmtable WHERE deploymentid IS NOT NULL GROUP BY deploymentid
 """
 
 
+def subscription_cpu_consistency(vms: DataFrame) -> DataFrame:
+    """Per subscription: VM rows, rows with an average CPU, their mean and
+    sample standard deviation, and the percent of them in each average-CPU
+    class (below 25%, 25-50%, 50-75%, 75% and above), to judge how far a
+    subscription's earlier VMs predict a new VM's load. NaN counts as missing.
+    One partially aggregated ``groupBy``, so the heaviest subscription is
+    combined map-side."""
+    a = nan_to_null("avgcpu")
+    base = vms.filter(F.col("subscriptionid").isNotNull()).select(
+        "subscriptionid", a.alias("_a"), F.when(a.isNotNull(), cpu_class(a)).alias("_k"))
+    n = F.count("_a")
+    shares = [percent_of(F.count(F.when(F.col("_k") == k, F.lit(1))), n).alias(name)
+              for k, name in enumerate(["pct_below_25", "pct_25_50", "pct_50_75", "pct_75_up"])]
+    return base.groupBy("subscriptionid").agg(
+        F.count(F.lit(1)).alias("vm_rows"), n.alias("vms_with_cpu"),
+        F.avg("_a").alias("mean_avgcpu"), F.stddev_samp("_a").alias("stddev_avgcpu"), *shares)
+
+
+SUBSCRIPTION_CPU_CONSISTENCY_SQL = """
+WITH c AS (SELECT subscriptionid, CASE WHEN isnan(avgcpu) THEN NULL ELSE avgcpu END AS a
+           FROM vmtable WHERE subscriptionid IS NOT NULL)
+SELECT subscriptionid, CAST(count(*) AS BIGINT) AS vm_rows, CAST(count(a) AS BIGINT) AS vms_with_cpu,
+       avg(a) AS mean_avgcpu, stddev_samp(a) AS stddev_avgcpu,
+       CASE WHEN count(a) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE a < 25) AS DOUBLE) / count(a) * 100.0 END AS pct_below_25,
+       CASE WHEN count(a) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE a >= 25 AND a < 50) AS DOUBLE) / count(a) * 100.0 END
+         AS pct_25_50,
+       CASE WHEN count(a) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE a >= 50 AND a < 75) AS DOUBLE) / count(a) * 100.0 END
+         AS pct_50_75,
+       CASE WHEN count(a) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE a >= 75) AS DOUBLE) / count(a) * 100.0 END AS pct_75_up
+FROM c GROUP BY subscriptionid
+"""
+
+
 DAY = 86_400
 
 
@@ -380,6 +418,10 @@ def run_deployment_lifetime_spread(spark: SparkSession, base_dir: str) -> DataFr
     return deployment_lifetime_spread(_vms(spark, base_dir))
 
 
+def run_subscription_cpu_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscription_cpu_consistency(_vms(spark, base_dir))
+
+
 def run_subscription_growth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return subscription_growth_daily(_vms(spark, base_dir))
 
