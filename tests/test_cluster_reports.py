@@ -16,6 +16,7 @@ CASES = [
     ("machine_usage_windows", C.run_machine_usage_windows, C.MACHINE_USAGE_WINDOWS_SQL),
     ("machine_hourly_load", C.run_machine_hourly_load, C.MACHINE_HOURLY_LOAD_SQL),
     ("machine_evictions_hourly", C.run_machine_evictions_hourly, C.MACHINE_EVICTIONS_HOURLY_SQL),
+    ("eviction_requeue_delay", C.run_eviction_requeue_delay, C.EVICTION_REQUEUE_DELAY_SQL),
     ("request_vs_usage", C.run_request_vs_usage, C.REQUEST_VS_USAGE_SQL),
     ("priority_usage_and_evictions", C.run_priority_usage_and_evictions,
      C.PRIORITY_USAGE_AND_EVICTIONS_SQL),
@@ -62,3 +63,32 @@ def test_collection_runtimes_edge_rules(spark):
     got = sorted((r.collection_id, r.instances, r.run_seconds)
                  for r in collection_runtimes(df).collect())
     assert got == [(1, 2, 80.0), (4, 1, 29.0)]
+
+
+def test_eviction_requeue_delay_across_chunks(spark):
+    from tracelens.plans.cluster_reports import eviction_requeue_delay
+    schema = ("time bigint, type string, collection_id bigint, instance_index bigint, "
+              "machine_id bigint, priority bigint, resource_request struct<cpus:double,memory:double>, "
+              "alloc_collection_id bigint, alloc_instance_index bigint, scheduling_class bigint, "
+              "shard_file string, line_no bigint")
+    shard = "instance_events-000000000000.json.gz"
+    s = 1_000_000
+
+    def ev(t, typ, inst, machine, line):
+        return (t * s, typ, 7, inst, machine, 100, (0.1, 0.1), None, None, 1, shard, line)
+    rows = [
+        # Instance 0: evicted at 5 s, placed again at 25 s (two chunks later) on machine 9.
+        ev(1, "3", 0, 8, 0), ev(5, "4", 0, 8, 1), ev(25, "3", 0, 9, 2),
+        # The same eviction again at another position counts once.
+        ev(5, "4", 0, 8, 3),
+        # Instance 1: placed at the very time it is evicted (not after it), then at 12 s.
+        ev(3, "4", 1, 5, 4), ev(3, "3", 1, 6, 5), ev(12, "3", 1, 4, 6), ev(12, "3", 1, 2, 7),
+        # Instance 2: evicted and never placed again.
+        ev(2, "3", 2, 1, 8), ev(4, "4", 2, 1, 9),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    got = sorted((r.instance_index, r.evict_time // s, r.evicted_from,
+                  None if r.next_schedule_time is None else r.next_schedule_time // s,
+                  r.rescheduled_on, r.wait_seconds)
+                 for r in eviction_requeue_delay(df, chunk=10 * s).collect())
+    assert got == [(0, 5, 8, 25, 9, 20.0), (1, 3, 5, 12, 2, 9.0), (2, 4, 1, None, None, None)]

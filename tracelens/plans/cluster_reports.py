@@ -537,6 +537,76 @@ GROUP BY ALL
 """
 
 
+DAY_US = 86_400_000_000
+
+
+def eviction_requeue_delay(events: DataFrame, chunk: int = DAY_US) -> DataFrame:
+    """Per distinct eviction of an instance (time and machine, inside the
+    trace): the instance's next placement strictly after it, the machine it
+    went to (the smallest known id when several placements share that time),
+    and the wait in seconds; both null when it was never placed again.
+
+    Finding the next placement is a look-ahead per instance. To keep one
+    instance with very many events from landing in one task, events are cut
+    into time chunks: the next placement inside an eviction's own chunk comes
+    from a window over that (instance, chunk); otherwise it is the first
+    placement of the nearest later chunk, from a table with one row per
+    instance and chunk. No eviction is paired with every placement.
+    """
+    d = distinct_events(events).filter((F.col("time") > 0) & (F.col("time") < F.lit(MAX_TIME)))
+    c = F.floor(F.col("time") / F.lit(chunk)).cast("bigint").alias("_chunk")
+    ev = (d.filter(F.col("type") == EVICT)
+          .select(*INSTANCE, F.col("time").alias("evict_time"),
+                  F.col("machine_id").alias("evicted_from")).distinct())
+    sch = (d.filter(F.col("type") == SCHEDULE).groupBy(*INSTANCE, "time")
+           .agg(F.min("machine_id").alias("machine_id")))
+    # Placements sort before evictions at the same time, so only later ones follow.
+    rows = (sch.select(*INSTANCE, "time", F.lit(0).alias("_kind"), c,
+                       F.lit(None).cast("bigint").alias("evicted_from"))
+            .unionByName(ev.select(*INSTANCE, F.col("evict_time").alias("time"),
+                                   F.lit(1).alias("_kind"),
+                                   F.floor(F.col("evict_time") / F.lit(chunk)).cast("bigint")
+                                   .alias("_chunk"), "evicted_from")))
+    following = (Window.partitionBy(*INSTANCE, "_chunk").orderBy("time", "_kind")
+                 .rowsBetween(1, Window.unboundedFollowing))
+    within = (rows.select("*", F.min(F.when(F.col("_kind") == 0, F.col("time")))
+                          .over(following).alias("_next_in_chunk"))
+              .filter(F.col("_kind") == 1))
+    firsts = (rows.groupBy(*INSTANCE, "_chunk")
+              .agg(F.min(F.when(F.col("_kind") == 0, F.col("time"))).alias("_first")))
+    later = Window.partitionBy(*INSTANCE).orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    ahead = firsts.select(*INSTANCE, "_chunk", F.min("_first").over(later).alias("_next_later"))
+    nxt = (within.join(ahead, on=[*INSTANCE, "_chunk"], how="left")
+           .select(*INSTANCE, F.col("time").alias("evict_time"), "evicted_from",
+                   F.coalesce("_next_in_chunk", "_next_later").alias("next_schedule_time")))
+    placed = sch.select(*INSTANCE, F.col("time").alias("next_schedule_time"),
+                        F.col("machine_id").alias("rescheduled_on"))
+    return (nxt.join(placed, on=[*INSTANCE, "next_schedule_time"], how="left")
+            .select(*INSTANCE, "evict_time", "evicted_from", "next_schedule_time",
+                    "rescheduled_on",
+                    ((F.col("next_schedule_time") - F.col("evict_time")).cast("double")
+                     / F.lit(float(MICROS))).alias("wait_seconds")))
+
+
+EVICTION_REQUEUE_DELAY_SQL = f"""
+WITH d AS (SELECT * FROM ({DISTINCT_EVENTS_SQL}) WHERE time > 0 AND time < {MAX_TIME}),
+e AS (SELECT DISTINCT collection_id, instance_index, time AS evict_time, machine_id AS evicted_from
+      FROM d WHERE type = '{EVICT}'),
+s AS (SELECT collection_id, instance_index, time, min(machine_id) AS machine_id
+      FROM d WHERE type = '{SCHEDULE}' GROUP BY collection_id, instance_index, time),
+n AS (SELECT e.collection_id, e.instance_index, e.evict_time, e.evicted_from,
+             min(s.time) AS next_schedule_time
+      FROM e LEFT JOIN s ON s.collection_id = e.collection_id
+                        AND s.instance_index = e.instance_index AND s.time > e.evict_time
+      GROUP BY e.collection_id, e.instance_index, e.evict_time, e.evicted_from)
+SELECT n.collection_id, n.instance_index, n.evict_time, n.evicted_from, n.next_schedule_time,
+       s.machine_id AS rescheduled_on,
+       CAST(n.next_schedule_time - n.evict_time AS DOUBLE) / {MICROS}.0 AS wait_seconds
+FROM n LEFT JOIN s ON s.collection_id = n.collection_id AND s.instance_index = n.instance_index
+                  AND s.time = n.next_schedule_time
+"""
+
+
 def request_vs_usage(events: DataFrame, usage: DataFrame) -> DataFrame:
     """Requested resources (latest request by time) against peak usage, per
     instance with usage. Both sides are aggregated to one row per instance
@@ -763,6 +833,10 @@ def run_machine_evictions_hourly(spark: SparkSession, base_dir: str) -> DataFram
     return machine_evictions_hourly(_events(spark, base_dir))
 
 
+def run_eviction_requeue_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eviction_requeue_delay(_events(spark, base_dir))
+
+
 def run_request_vs_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return request_vs_usage(_events(spark, base_dir), _usage(spark, base_dir))
 
