@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", app_name: str = "tracelens",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Checkpoint files of tables no longer referenced are removed by Spark,
+        # so per-report checkpoints do not pile up in the shared folder.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
