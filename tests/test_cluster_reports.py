@@ -22,6 +22,7 @@ CASES = [
      C.PRIORITY_USAGE_AND_EVICTIONS_SQL),
     ("alloc_set_occupancy", C.run_alloc_set_occupancy, C.ALLOC_SET_OCCUPANCY_SQL),
     ("shard_inventory", C.run_shard_inventory, C.SHARD_INVENTORY_SQL),
+    ("shard_time_order", C.run_shard_time_order, C.SHARD_TIME_ORDER_SQL),
     ("usage_interval_quarantine", C.run_usage_interval_quarantine, C.USAGE_INTERVAL_QUARANTINE_SQL),
     ("collection_runtime_cdf", C.run_collection_runtime_cdf, C.COLLECTION_RUNTIME_CDF_SQL),
     ("collection_size_cdf", C.run_collection_size_cdf, C.COLLECTION_SIZE_CDF_SQL),

@@ -739,6 +739,51 @@ GROUP BY ALL
 """
 
 
+def shard_time_order(events: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per finished shard file of both tables: records, records whose time
+    (event time, usage start) is earlier than that of the record on the line
+    before, and the largest such step back in seconds. Event times 0 and
+    after-the-end are markers, not times, and are not compared.
+
+    Each record meets the record on its previous line through an equi-join on
+    (file, line), a key that is unique, so a large file spreads over many tasks
+    instead of being ordered in one window.
+    """
+    inside = (F.col("_t") > 0) & (F.col("_t") < F.lit(MAX_TIME))
+    e = (finished_only(events).select(F.lit("instance_events").alias("table"), "shard_file",
+                                      "line_no", F.col("time").alias("_t"))
+         .withColumn("_t", F.when(inside, F.col("_t"))))
+    u = finished_only(usage).select(F.lit("instance_usage").alias("table"), "shard_file",
+                                    "line_no", F.col("start_time").alias("_t"))
+    rows = e.unionByName(u)
+    prev = rows.select("table", "shard_file", (F.col("line_no") + 1).alias("line_no"),
+                       F.col("_t").alias("_prev"))
+    back = F.when(F.col("_t") < F.col("_prev"), F.col("_prev") - F.col("_t"))
+    return (rows.join(prev, on=["table", "shard_file", "line_no"], how="left")
+            .groupBy("table", "shard_file")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count(back).alias("out_of_order"),
+                 (F.max(back).cast("double") / F.lit(float(MICROS))).alias("max_backstep_seconds")))
+
+
+SHARD_TIME_ORDER_SQL = f"""
+WITH r AS (
+  SELECT 'instance_events' AS "table", shard_file, line_no,
+         CASE WHEN time > 0 AND time < {MAX_TIME} THEN time END AS t
+  FROM instance_events WHERE shard_file LIKE '%.json.gz'
+  UNION ALL
+  SELECT 'instance_usage', shard_file, line_no, start_time FROM instance_usage
+  WHERE shard_file LIKE '%.json.gz'),
+j AS (SELECT a."table", a.shard_file, CASE WHEN a.t < b.t THEN b.t - a.t END AS back
+      FROM r a LEFT JOIN r b ON a."table" = b."table" AND a.shard_file = b.shard_file
+                             AND b.line_no + 1 = a.line_no)
+SELECT "table", shard_file, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(back) AS BIGINT) AS out_of_order,
+       CAST(max(back) AS DOUBLE) / {MICROS}.0 AS max_backstep_seconds
+FROM j GROUP BY ALL
+"""
+
+
 def usage_quarantine_reason() -> Column:
     dur_bad = F.col("end_time") <= F.col("start_time")
     rate = F.col("sample_rate")
@@ -853,6 +898,10 @@ def run_shard_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return shard_inventory(_events(spark, base_dir), _usage(spark, base_dir))
 
 
+def run_shard_time_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shard_time_order(_events(spark, base_dir), _usage(spark, base_dir))
+
+
 def run_usage_interval_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "usage_quarantine")
     usage_interval_quarantine(_usage(spark, base_dir), work + "/clean_usage", work + "/quarantine")
