@@ -27,6 +27,8 @@ CASES = [
     ("collection_runtime_cdf", C.run_collection_runtime_cdf, C.COLLECTION_RUNTIME_CDF_SQL),
     ("collection_size_cdf", C.run_collection_size_cdf, C.COLLECTION_SIZE_CDF_SQL),
     ("instance_cpu_cdf", C.run_instance_cpu_cdf, C.INSTANCE_CPU_CDF_SQL),
+    ("collection_cpu_concentration", C.run_collection_cpu_concentration,
+     C.COLLECTION_CPU_CONCENTRATION_SQL),
 ]
 
 

@@ -25,6 +25,8 @@ CASES = [
     ("vm_cpu_demand_timeline", U.run_vm_cpu_demand_timeline, U.VM_CPU_DEMAND_TIMELINE_SQL),
     ("subscription_cpu_consistency", U.run_subscription_cpu_consistency,
      U.SUBSCRIPTION_CPU_CONSISTENCY_SQL),
+    ("subscription_concentration", U.run_subscription_concentration,
+     U.SUBSCRIPTION_CONCENTRATION_SQL),
     ("deployment_reconcile", RC.run_deployment_reconcile, RC.DEPLOYMENT_RECONCILE_SQL),
     ("subscription_reconcile", RC.run_subscription_reconcile, RC.SUBSCRIPTION_RECONCILE_SQL),
     ("vm_duplicate_report", Q.run_vm_duplicate_report, Q.VM_DUPLICATE_REPORT_SQL),

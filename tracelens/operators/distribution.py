@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import is_value
+from tracelens.session import cut_lineage
 
 DEFAULT_BANDS = 64
 
@@ -127,6 +128,30 @@ def empirical_cdf(df: DataFrame, value: Column | str, group_cols: list[str] | tu
                               group_cols, bucket, "freq", out, bands)
 
 
+def concentration_curve(per_key: DataFrame, value: str, keys_out: str = "keys",
+                        bands: int = DEFAULT_BANDS) -> DataFrame:
+    """How concentrated a non-negative total is among keys, read from the top.
+
+    ``per_key`` holds one row per key with its total in ``value``. The result
+    has one point per distinct total, from the largest down: the total
+    (``value``), the keys holding it (``keys_out``), the percent of all keys at
+    or above it (``cum_keys_pct``) and the percent of the grand total they hold
+    (``cum_value_pct``, null when the grand total is 0). Keys are first counted
+    per distinct total and that table is written once, so the band splits do
+    not re-run what built ``per_key``.
+    """
+    freq = cut_lineage(per_key.groupBy(value).agg(
+        F.count(F.lit(1)).alias(keys_out), F.sum(value).alias("_held"))
+        .withColumn("_order", -F.col(value)))
+    run = banded_running_sum(freq, "_order", [keys_out, "_held"], bands=bands)
+    return run.select(
+        value, keys_out,
+        (F.col(f"running_{keys_out}").cast("double") / F.col(f"total_{keys_out}").cast("double")
+         * F.lit(100.0)).alias("cum_keys_pct"),
+        (F.try_divide(F.col("running__held").cast("double"), F.col("total__held").cast("double"))
+         * F.lit(100.0)).alias("cum_value_pct"))
+
+
 def first_k(df: DataFrame, k: int, bucket: str = "bucket") -> DataFrame:
     """The k smallest buckets of a finished curve (a top-k, not a value range)."""
     return df.orderBy(F.col(bucket).asc()).limit(k)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tracelens.functions.labels import (
     END_TYPES, EVICT, SCHEDULE, SUBMIT, TERMINAL_TYPES, event_type_name,
 )
-from tracelens.operators.distribution import cumulative_percent, frequency_table
+from tracelens.operators.distribution import (
+    concentration_curve, cumulative_percent, frequency_table,
+)
 from tracelens.session import cut_lineage, new_work_dir
 from tracelens.tables import read_table
 
@@ -401,6 +403,32 @@ FROM f
 """
 
 
+def collection_cpu_concentration(usage: DataFrame) -> DataFrame:
+    """How concentrated CPU use is among collections: one point per distinct
+    per-collection CPU-seconds total, from the largest down, with the
+    collections holding it, the percent of all collections at or above it and
+    the percent of all CPU-seconds they used."""
+    per = collection_cpu_usage(usage).select("collection_id", "cpu_seconds")
+    curve = concentration_curve(per, "cpu_seconds", "collections")
+    return curve.select("cpu_seconds", "collections",
+                        F.col("cum_keys_pct").alias("cum_collections_pct"),
+                        F.col("cum_value_pct").alias("cum_cpu_pct"))
+
+
+COLLECTION_CPU_CONCENTRATION_SQL = f"""
+WITH c AS ({COLLECTION_CPU_USAGE_SQL}),
+f AS (SELECT cpu_seconds, count(*) AS collections, sum(cpu_seconds) AS held
+      FROM c GROUP BY cpu_seconds)
+SELECT cpu_seconds, CAST(collections AS BIGINT) AS collections,
+       CAST(sum(collections) OVER (ORDER BY cpu_seconds DESC) AS DOUBLE)
+         / CAST(sum(collections) OVER () AS DOUBLE) * 100.0 AS cum_collections_pct,
+       CASE WHEN sum(held) OVER () = 0 THEN NULL
+            ELSE sum(held) OVER (ORDER BY cpu_seconds DESC) / sum(held) OVER () * 100.0 END
+         AS cum_cpu_pct
+FROM f
+"""
+
+
 def top_collections_by_cpu(usage: DataFrame, k: int = 10) -> DataFrame:
     """The k collections with the most CPU-seconds, ties to the smaller id."""
     totals = collection_cpu_usage(usage).select("collection_id", "cpu_seconds")
@@ -862,6 +890,10 @@ def run_instance_cpu_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
     return instance_cpu_cdf(_usage(spark, base_dir))
 
 
+def run_collection_cpu_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return collection_cpu_concentration(_usage(spark, base_dir))
+
+
 def run_top_collections_by_cpu(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_collections_by_cpu(_usage(spark, base_dir))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tracelens.functions.columns import (
     core_seconds, decode_cores, lifetime_seconds, nan_to_null, percent_of, seconds_to_hours,
 )
+from tracelens.operators.distribution import concentration_curve
 from tracelens.plans.models import cpu_class
 from tracelens.tables import read_table
 
@@ -366,6 +367,37 @@ FROM c GROUP BY subscriptionid
 """
 
 
+def subscription_concentration(vms: DataFrame) -> DataFrame:
+    """How concentrated core-hours are among subscriptions: one point per
+    distinct per-subscription core-hours total, from the largest down, with
+    the subscriptions holding that total, the percent of all subscriptions at
+    or above it and the percent of all core-hours they hold (a Lorenz curve
+    read from the top). Subscriptions with a missing id are left out.
+
+    Totals are exact integer core-seconds, so equal totals are one point.
+    """
+    per_sub = (vms.filter(F.col("subscriptionid").isNotNull()).groupBy("subscriptionid")
+               .agg(F.coalesce(F.sum(core_seconds()), F.lit(0)).alias("_cs")))
+    curve = concentration_curve(per_sub, "_cs", "subscriptions")
+    return curve.select(seconds_to_hours("_cs").alias("core_hours"), "subscriptions",
+                        F.col("cum_keys_pct").alias("cum_subscriptions_pct"),
+                        F.col("cum_value_pct").alias("cum_core_hours_pct"))
+
+
+SUBSCRIPTION_CONCENTRATION_SQL = f"""
+WITH s AS (SELECT subscriptionid, coalesce(sum({_LIFE_SQL} * {_CORES_SQL}), 0) AS cs
+           FROM vmtable WHERE subscriptionid IS NOT NULL GROUP BY subscriptionid),
+f AS (SELECT cs, count(*) AS subscriptions, sum(cs) AS held FROM s GROUP BY cs)
+SELECT CAST(cs AS DOUBLE) / 3600 AS core_hours, CAST(subscriptions AS BIGINT) AS subscriptions,
+       CAST(sum(subscriptions) OVER (ORDER BY cs DESC) AS DOUBLE)
+         / CAST(sum(subscriptions) OVER () AS DOUBLE) * 100.0 AS cum_subscriptions_pct,
+       CASE WHEN sum(held) OVER () = 0 THEN NULL
+            ELSE CAST(sum(held) OVER (ORDER BY cs DESC) AS DOUBLE)
+                 / CAST(sum(held) OVER () AS DOUBLE) * 100.0 END AS cum_core_hours_pct
+FROM f
+"""
+
+
 DAY = 86_400
 
 
@@ -422,6 +454,10 @@ def run_subscription_cpu_consistency(spark: SparkSession, base_dir: str) -> Data
     return subscription_cpu_consistency(_vms(spark, base_dir))
 
 
+def run_subscription_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return subscription_concentration(_vms(spark, base_dir))
+
+
 def run_subscription_growth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return subscription_growth_daily(_vms(spark, base_dir))
 
