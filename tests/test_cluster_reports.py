@@ -18,6 +18,7 @@ CASES = [
     ("machine_evictions_hourly", C.run_machine_evictions_hourly, C.MACHINE_EVICTIONS_HOURLY_SQL),
     ("eviction_requeue_delay", C.run_eviction_requeue_delay, C.EVICTION_REQUEUE_DELAY_SQL),
     ("request_vs_usage", C.run_request_vs_usage, C.REQUEST_VS_USAGE_SQL),
+    ("instance_memory_headroom", C.run_instance_memory_headroom, C.INSTANCE_MEMORY_HEADROOM_SQL),
     ("priority_usage_and_evictions", C.run_priority_usage_and_evictions,
      C.PRIORITY_USAGE_AND_EVICTIONS_SQL),
     ("alloc_set_occupancy", C.run_alloc_set_occupancy, C.ALLOC_SET_OCCUPANCY_SQL),

@@ -635,6 +635,35 @@ FROM n LEFT JOIN s ON s.collection_id = n.collection_id AND s.instance_index = n
 """
 
 
+def instance_memory_headroom(usage: DataFrame) -> DataFrame:
+    """Per instance with usage: records, its peak memory use, the largest
+    memory assigned to it, the records whose peak went above what was assigned
+    at the time, and peak over assigned, to see how much assigned memory could
+    be reclaimed or is already overrun. Records are deduplicated first; one
+    partially aggregated ``groupBy`` per instance."""
+    d = distinct_usage(usage)
+    over = F.col("maximum_memory") > F.col("assigned_memory")
+    per = d.groupBy(*INSTANCE).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max("maximum_memory").alias("peak_memory"),
+        F.max("assigned_memory").alias("max_assigned_memory"),
+        F.count(F.when(over, F.lit(1))).alias("records_over_assigned"))
+    ratio = F.when(F.col("max_assigned_memory") > 0,
+                   F.col("peak_memory") / F.col("max_assigned_memory"))
+    return per.select("*", ratio.alias("peak_to_assigned"))
+
+
+INSTANCE_MEMORY_HEADROOM_SQL = f"""
+SELECT collection_id, instance_index, CAST(count(*) AS BIGINT) AS records,
+       max(maximum_memory) AS peak_memory, max(assigned_memory) AS max_assigned_memory,
+       CAST(count(*) FILTER (WHERE maximum_memory > assigned_memory) AS BIGINT)
+         AS records_over_assigned,
+       CASE WHEN max(assigned_memory) > 0 THEN max(maximum_memory) / max(assigned_memory) END
+         AS peak_to_assigned
+FROM ({DISTINCT_USAGE_SQL}) GROUP BY collection_id, instance_index
+"""
+
+
 def request_vs_usage(events: DataFrame, usage: DataFrame) -> DataFrame:
     """Requested resources (latest request by time) against peak usage, per
     instance with usage. Both sides are aggregated to one row per instance
@@ -914,6 +943,10 @@ def run_eviction_requeue_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return eviction_requeue_delay(_events(spark, base_dir))
 
 
+def run_instance_memory_headroom(spark: SparkSession, base_dir: str) -> DataFrame:
+    return instance_memory_headroom(_usage(spark, base_dir))
+
+
 def run_request_vs_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return request_vs_usage(_events(spark, base_dir), _usage(spark, base_dir))
 
