@@ -17,6 +17,7 @@ CASES = [
     ("vm_rolling_peak", RR.run_vm_rolling_peak, RR.VM_ROLLING_PEAK_SQL),
     ("readings_vs_table_avgcpu_cdf", RR.run_readings_vs_table_avgcpu_cdf,
      RR.READINGS_VS_TABLE_AVGCPU_CDF_SQL),
+    ("vm_idle_share_cdf", RR.run_vm_idle_share_cdf, RR.VM_IDLE_SHARE_CDF_SQL),
 ]
 
 

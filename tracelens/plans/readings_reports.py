@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import is_value, nan_to_null
-from tracelens.operators.distribution import band_splits, banded_running_sum, empirical_cdf
+from tracelens.operators.distribution import (
+    band_splits, banded_running_sum, cumulative_percent, empirical_cdf, frequency_table,
+)
 from tracelens.operators.windows import exponential_smoothing, trailing_window
 from tracelens.session import cut_lineage, new_work_dir
 from tracelens.tables import read_table
@@ -298,6 +300,44 @@ FROM f
 """
 
 
+IDLE_MAX_CPU = 5.0
+
+
+def vm_idle_share_cdf(readings: DataFrame, idle_below: float = IDLE_MAX_CPU) -> DataFrame:
+    """Exact CDF over VMs of the percent of their 5-minute slots that were
+    idle: the slot's highest max CPU (over repeated readings) stayed below
+    ``idle_below`` percent. Slots with no max CPU are left out (NaN counts as
+    missing). Mostly idle VMs are where cores can be reclaimed. Readings are
+    reduced to one row per (VM, slot) and then per VM, and the per-VM table is
+    written once before its curve."""
+    slots = (readings.groupBy("vmid", "timestamp")
+             .agg(F.max(nan_to_null("maxcpu")).alias("_peak"))
+             .filter(F.col("_peak").isNotNull()))
+    per_vm = slots.groupBy("vmid").agg(
+        F.count(F.lit(1)).alias("_slots"),
+        F.count(F.when(F.col("_peak") < F.lit(idle_below), F.lit(1))).alias("_idle"))
+    share = cut_lineage(per_vm.select(
+        (F.col("_idle").cast("double") / F.col("_slots").cast("double") * F.lit(100.0))
+        .alias("idle_pct")))
+    freq = frequency_table(share, "idle_pct", bucket="idle_pct", freq="vms")
+    cdf = cumulative_percent(freq, bucket="idle_pct", freq="vms", keep_counts=True)
+    return cdf.select("idle_pct", "vms", "cum_pct")
+
+
+VM_IDLE_SHARE_CDF_SQL = f"""
+WITH s AS (SELECT vmid, timestamp, max(CASE WHEN isnan(maxcpu) THEN NULL ELSE maxcpu END) AS pk
+           FROM vm_cpu_readings GROUP BY vmid, timestamp),
+v AS (SELECT vmid, CAST(count(*) FILTER (WHERE pk < {IDLE_MAX_CPU}) AS DOUBLE)
+                   / CAST(count(*) AS DOUBLE) * 100.0 AS idle_pct
+      FROM s WHERE pk IS NOT NULL GROUP BY vmid),
+f AS (SELECT idle_pct, count(*) AS vms FROM v GROUP BY idle_pct)
+SELECT idle_pct, CAST(vms AS BIGINT) AS vms,
+       CAST(sum(vms) OVER (ORDER BY idle_pct) AS DOUBLE) / CAST(sum(vms) OVER () AS DOUBLE) * 100.0
+         AS cum_pct
+FROM f
+"""
+
+
 # --- runners over stored tables ---------------------------------------------
 
 def _readings(spark, base_dir):
@@ -346,5 +386,9 @@ def run_readings_vs_table_avgcpu_cdf(spark: SparkSession, base_dir: str) -> Data
     return readings_vs_table_avgcpu_cdf(_vms(spark, base_dir), _readings(spark, base_dir))
 
 
+def run_vm_idle_share_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vm_idle_share_cdf(_readings(spark, base_dir))
+
+
 def run_vm_cpu_ewma(spark: SparkSession, base_dir: str) -> DataFrame:
     return vm_cpu_ewma(_readings(spark, base_dir))
