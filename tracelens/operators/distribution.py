@@ -105,10 +105,17 @@ def frequency_table(df: DataFrame, value: Column | str, group_cols: list[str] |
 def cumulative_percent(freq_df: DataFrame, group_cols: list[str] | tuple = (),
                        bucket: str = "bucket", freq: str = "freq",
                        out: str = "cum_pct", bands: int = DEFAULT_BANDS,
-                       keep_counts: bool = False) -> DataFrame:
+                       keep_counts: bool = False, write_once: bool = False) -> DataFrame:
     """Exact empirical CDF of a frequency table: running frequency over the
     group's total frequency, times 100 (divided first, as the published curves
-    are)."""
+    are).
+
+    With ``write_once`` the frequency table is first written to the shared
+    checkpoint folder, so finding the band splits does not re-run the scan and
+    aggregation behind it; worth it when that input is a large table.
+    """
+    if write_once:
+        freq_df = cut_lineage(freq_df)
     run = banded_running_sum(freq_df, bucket, [freq], group_cols, bands)
     cols = [*group_cols, bucket]
     if keep_counts:

@@ -154,7 +154,7 @@ def _cpu_trace_freq(vms: DataFrame) -> DataFrame:
 
 def cpu_cdf_report(vms: DataFrame, curves: DataFrame) -> DataFrame:
     """Exact CDFs of average and P95 max CPU beside the published CPU curves."""
-    trace = cumulative_percent(_cpu_trace_freq(vms), ["metric"])
+    trace = cumulative_percent(_cpu_trace_freq(vms), ["metric"], write_once=True)
     base = (curves.filter(F.col("curve").isin("cpu_avg", "cpu_p95"))
             .select(F.when(F.col("curve") == "cpu_avg", "avg").otherwise("p95").alias("metric"),
                     "bucket", F.col("value").alias("cum_pct")))
@@ -187,7 +187,7 @@ FROM baseline_curves WHERE curve IN ('cpu_avg', 'cpu_p95')
 def lifetime_cdf_report(vms: DataFrame, curves: DataFrame, points: int = LIFETIME_POINTS) -> DataFrame:
     """Exact lifetime CDF (hours), cut to the first ``points`` buckets after
     normalising, beside the first ``points`` buckets of the published curve."""
-    trace = first_k(cumulative_percent(_lifetime_freq(vms)), points)
+    trace = first_k(cumulative_percent(_lifetime_freq(vms), write_once=True), points)
     base = first_k(curves.filter(F.col("curve") == "lifetime")
                    .select("bucket", F.col("value").alias("cum_pct")), points)
     return overlay(trace, base, ["bucket", "cum_pct"])
@@ -235,7 +235,8 @@ def deployment_cdf_report(deployments: DataFrame, curves: DataFrame,
     also written there as tab-separated text."""
     if export_path is not None:
         export_deployment_frequency(deployments, export_path)
-    trace = first_k(cumulative_percent(deployment_frequency(deployments)), points)
+    trace = first_k(cumulative_percent(deployment_frequency(deployments), write_once=True),
+                    points)
     base = (curves.filter(F.col("curve") == "deployment")
             .select(F.col("bucket").cast("bigint").alias("bucket"), F.col("value").alias("cum_pct")))
     return overlay(trace, base, ["bucket", "cum_pct"])
@@ -255,7 +256,7 @@ SELECT 'baseline', CAST(bucket AS BIGINT), value FROM baseline_curves WHERE curv
 def maxcpu_cdf(vms: DataFrame) -> DataFrame:
     """Exact CDF of VM max CPU with the frequency of every value."""
     freq = frequency_table(vms, "maxcpu")
-    out = cumulative_percent(freq, keep_counts=True)
+    out = cumulative_percent(freq, keep_counts=True, write_once=True)
     return out.select("bucket", "freq", "cum_pct")
 
 
@@ -283,7 +284,7 @@ def vm_peak_to_mean_cdf(vms: DataFrame) -> DataFrame:
                  F.when(ok, nan_to_null("p95maxcpu") / avg).alias("v")),
     )).alias("_m")).select("_m.metric", "_m.v")
     freq = frequency_table(long, "v", ["metric"])
-    return cumulative_percent(freq, ["metric"], keep_counts=True).select(
+    return cumulative_percent(freq, ["metric"], keep_counts=True, write_once=True).select(
         "metric", "bucket", "freq", "cum_pct")
 
 
@@ -307,7 +308,7 @@ def lifetime_cdf_by_category(vms: DataFrame) -> DataFrame:
     """Exact, uncut lifetime CDF for each non-null VM category."""
     f = frequency_table(vms.filter(F.col("vmcategory").isNotNull()), lifetime_seconds(),
                         ["vmcategory"], "_life_s", "freq", drop_nan=False)
-    cdf = cumulative_percent(f, ["vmcategory"], bucket="_life_s")
+    cdf = cumulative_percent(f, ["vmcategory"], bucket="_life_s", write_once=True)
     return cdf.select("vmcategory", (F.col("_life_s") / F.lit(3600)).alias("bucket"), "cum_pct")
 
 
