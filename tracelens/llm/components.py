@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,18 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("e.*").where("high <> low").distinct())
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         edges.select("low", "low").distinct())
+
+
+def least_linked(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest node that each row and each column of a block of links reaches within it.
+
+    ``links[i, j]`` tells whether nodes ``left[i]`` and ``right[j]`` are linked. Linking each
+    node with its result ties the same groups together as all the links do.
+    """
+    none = np.iinfo(np.int64).max
+    while True:
+        columns = np.minimum(right, np.where(links, left[:, None], none).min(axis=0))
+        rows = np.minimum(left, np.where(links, columns[None], none).min(axis=1))
+        if (rows == left).all() and (columns == right).all():
+            return rows, columns
+        left, right = rows, columns

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm.components import connected_components
+from tracelens.llm.components import connected_components, least_linked
 from tracelens.session import cut_lineage
 from tracelens.tables import table_path
 
@@ -73,17 +73,6 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _least_of_group(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest node that each row and column reaches within one block of links."""
-    none = np.iinfo(np.int64).max
-    while True:
-        columns = np.minimum(right, np.where(links, left[:, None], none).min(axis=0))
-        rows = np.minimum(left, np.where(links, columns[None], none).min(axis=1))
-        if (rows == left).all() and (columns == right).all():
-            return rows, columns
-        left, right = rows, columns
-
-
 def compare_blocks(block: pd.DataFrame) -> pd.DataFrame:
     """(node, other, n): for each resident, how many vectors it links with in the other block
     (``n``, without itself), and links that hold the block's groups together."""
@@ -97,7 +86,7 @@ def compare_blocks(block: pd.DataFrame) -> pd.DataFrame:
         if rows.any():
             links = links[rows][:, columns]
             a, b, copies = a[rows], b[columns], others["copies"].to_numpy()[columns]
-            least_a, least_b = _least_of_group(links, a, b)
+            least_a, least_b = least_linked(links, a, b)
             found += [pd.DataFrame({"node": a, "other": least_a, "n": links @ copies}),
                       pd.DataFrame({"node": b, "other": least_b, "n": 0})]
     return pd.concat(found)

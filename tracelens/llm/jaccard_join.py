@@ -7,12 +7,12 @@ into more than k parts: two such sets must agree on the whole content of at leas
 of any k + 1 parts. The content of each part is a signature, and only sets that share a
 signature are compared (``signatures`` has the details and why no link is lost).
 
-Sets that share a signature can be many. First each is compared with one of them, the
-hub; linked sets form components. Only sets of one signature that are still in different
-components are then compared with each other, so a large group of near copies costs as
-many comparisons as it has members. A 256-bit min-hash sketch dismisses pairs far below
-the threshold (it errs for about one link in a billion); the others are compared
-shingle by shingle.
+A 256-bit min-hash sketch dismisses pairs of one signature that are far below the threshold
+(it errs for about one link in a billion). The other pairs tie sets into clusters: first
+each set with one set of its signature, then only sets that are still in different
+clusters, so that a large group of near copies gives no more pairs than it has members.
+Within a cluster all sets are compared shingle by shingle in blocks of bounded size, and
+a block returns just enough links to hold its groups together.
 
 Defined results: null, empty and blank texts have no shingles and link with nothing; a
 row without an id has no component; copies and repeated rows are one set and share a
@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelens.llm.components import connected_components
+from tracelens.llm.components import connected_components, least_linked
 from tracelens.llm.shingles import mix, set_numbers, shingle_sets
 from tracelens.session import cut_lineage
 from tracelens.tables import table_path
@@ -40,6 +40,9 @@ HASHES = 64
 #: Of 64 four-bit min-hashes, sets with a similarity of 0.75 differ in 15 on average,
 #: and in over 36 once in a billion times.
 MAX_DIFFERENT_HASHES = 36
+#: Sets of a block, and shingles compared at once: a matrix of them takes 16 MB.
+BLOCK = 1_024
+COLUMNS = 4_096
 #: Bits of the filter of documents whose sets are needed again: 8 MB at any scale.
 FILTER_BITS = 1 << 26
 
@@ -181,14 +184,53 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(read, "node long, shingles array<long>")
 
 
-def _links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that meet the threshold exactly."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = cut_lineage(_sets_of(docs, ends.join(nodes, "node").select("doc_id")).join(ends, "node", "left_semi")
-                       .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    both = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-            .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
-    return both.where(100 * F.col("shared") >= 75 * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
+def _shared_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each set of ``a`` shares with each set of ``b``."""
+    columns = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    counts = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, len(columns), COLUMNS):
+        some = columns[at: at + COLUMNS]
+        held = []
+        for sets in (a, b):
+            values, own = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            place = np.minimum(np.searchsorted(some, values), len(some) - 1)
+            there = some[place] == values
+            held.append(np.zeros((len(sets), len(some)), np.float32))
+            held[-1][own[there], place[there]] = 1
+        counts += held[0] @ held[1].T
+    return counts
+
+
+def compare_blocks(block: pd.DataFrame) -> pd.DataFrame:
+    """(a, b): links that hold together the groups of similar sets of two blocks."""
+    found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+    for _, rows in block.groupby("cluster"):
+        mine, others = rows[rows["block"] == rows["i"]], rows[rows["block"] == rows["j"]]
+        if not len(mine) or not len(others):
+            continue
+        x, y = ([np.asarray(s) for s in part["shingles"]] for part in (mine, others))
+        shared = _shared_counts(x, y)
+        union = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y])[None] - shared
+        a, b = mine["node"].to_numpy(), others["node"].to_numpy()
+        for nodes, least in zip((a, b), least_linked(100 * shared >= 75 * union, a, b)):
+            found.append(pd.DataFrame({"a": nodes, "b": least})[nodes != least])
+    return pd.concat(found)
+
+
+def _links_within(docs: DataFrame, clusters: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Compares all sets of each cluster (node, component): (a, b)."""
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    clusters = cut_lineage(clusters.join(sizes, "component"))
+    tasks = clusters.where("blocks = 1").count() // BLOCK + 1
+    sets = _sets_of(docs, clusters.join(nodes, "node").select("doc_id")).dropDuplicates(["node"])
+    # Clusters of one block share tasks; each pair of blocks of a larger one has its own.
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    placed = clusters.join(sets, "node").select(
+        "node", "shingles", F.col("component").alias("cluster"), block.alias("block"),
+        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")).alias("task"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    placed = placed.select("*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return placed.groupBy("task", "i", "j").applyInPandas(compare_blocks, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -205,28 +247,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .where("hub <> last").select("signature", "node", "hub").distinct())
 
     alike = _different_hashes("x", "y") <= MAX_DIFFERENT_HASHES
+    pair = [F.col("x.node").alias("a"), F.col("y.node").alias("b")]
     pairs = cut_lineage(shared.where("node <> hub").select("hub", "node").distinct()
                         .join(nodes.alias("x"), F.col("hub") == F.col("x.node"))
-                        .join(nodes.alias("y"), F.col("y.node") == shared["node"]).where(alike)
-                        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
-    links = cut_lineage(_links(docs, pairs, nodes))
-    components = connected_components(links)
-
-    # Sets of one signature that no hub has brought together yet.
-    parts = (shared.select("signature", "node").join(components, "node", "left")
-             .withColumn("component", F.coalesce("component", "node"))
-             .withColumns({"low": F.min("component").over(of_signature), "high": F.max("component").over(of_signature)})
-             .where("low <> high").select("signature", "node", "component").join(nodes.drop("doc_id"), "node"))
-    parts = cut_lineage(parts)
-    rest = cut_lineage(parts.alias("x").join(
-        parts.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.component") != F.col("y.component")) & alike)
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        .join(pairs, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        more = cut_lineage(_links(docs, rest, nodes))
-        if not more.isEmpty():
-            components = connected_components(links.union(more))
+                        .join(nodes.alias("y"), F.col("y.node") == shared["node"]).where(alike).select(*pair))
+    # Sets of one signature that no hub has brought together.
+    apart = cut_lineage(
+        shared.select("signature", "node").join(connected_components(pairs), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumns({"low": F.min("component").over(of_signature), "high": F.max("component").over(of_signature)})
+        .where("low <> high").select("signature", "node", "component").join(nodes.drop("doc_id"), "node"))
+    rest = apart.alias("x").join(
+        apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.node") < F.col("y.node"))
+        & (F.col("x.component") != F.col("y.component")) & alike).select(*pair).distinct()
+    clusters = connected_components(pairs.union(rest))
+    components = connected_components(_links_within(docs, clusters, nodes))
 
     named = nodes.join(components, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component"))
