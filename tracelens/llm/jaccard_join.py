@@ -178,8 +178,9 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             bit = _filter_bit(batch["doc_id"].to_numpy(np.int64))
             held = shared.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)
             hashes, sizes = shingle_sets(batch["text"][held == 1].drop_duplicates().tolist())
+            sets = np.split(hashes.view(np.int64), np.cumsum(sizes)[:-1]) if len(sizes) else []
             yield pd.DataFrame({"node": set_numbers(hashes, sizes).view(np.int64),
-                                "shingles": np.split(hashes.view(np.int64), np.cumsum(sizes)[:-1]) if len(sizes) else []})
+                                "shingles": pd.Series(sets, dtype=object)})
 
     return docs.select("doc_id", "text").mapInPandas(read, "node long, shingles array<long>")
 

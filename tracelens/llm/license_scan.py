@@ -123,9 +123,9 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] |
     starts = lambda p: F.filter(
         F.transform("words", lambda w, i: F.when((w == p.split()[0]) & (F.array_join(
             F.slice("words", i + 1, len(p.split())), " ") == p), i)), lambda i: i.isNotNull())
-    found = found.withColumn("places", F.flatten(F.array(*[
-        F.transform(starts(p), lambda i, label=label: F.struct(i.cast("long").alias("i"), F.lit(label).alias("label")))
-        for p, label in phrases.items()])))
+    labelled = lambda p, label: F.transform(
+        starts(p), lambda i: F.struct(i.cast("long").alias("i"), F.lit(label).alias("label")))
+    found = found.withColumn("places", F.flatten(F.array(*[labelled(*item) for item in phrases.items()])))
     found = found.withColumn("hits", _template_hits(F.col("lines"), indexed))
     joined = lambda a: F.array_join(F.array_sort(F.array_distinct(a)), ",")
     return found.select(

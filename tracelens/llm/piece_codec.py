@@ -32,7 +32,7 @@ SPACE = "▁"
 #: Characters of the longest piece, four to a sort key.
 LONGEST = 16
 #: Words whose ids a worker keeps, and characters indexed at once.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
 INDEXED = 1 << 20
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
@@ -53,7 +53,9 @@ class PieceCodec:
         every = range(model.get_piece_size())
         self.pieces = [model.id_to_piece(i) for i in every]
         self.bytes = {int(self.pieces[i][1:-1], 16): i for i in every if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        self.written = [p.replace(SPACE, " ").encode("utf-8") for p in self.pieces]
+        for b, i in self.bytes.items():
+            self.written[i] = bytes([b])
         normal = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.rank = {self.pieces[i]: (-model.get_score(i), i) for i in normal}
         self.ids = np.array(normal)
@@ -156,9 +158,7 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
-        data = b"".join([bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].encode("utf-8")
-                         for i in ids.tolist()])
-        return data.decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 def _keys(codes: np.ndarray) -> list[np.ndarray]:
@@ -197,7 +197,8 @@ def encode_column(text, path: str):
         parts = [codec(path).encode(texts.iloc[k: k + 2000].tolist()) for k in range(0, len(texts), 2000)]
         return pd.Series([np.frombuffer(i, np.int32) for part in parts for i in part])
 
-    return encode(text)
+    # Else Spark would encode again for each later use of the column.
+    return encode.asNondeterministic()(text)
 
 
 def decode_column(ids, path: str):

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.session import new_work_dir
 from tracelens.tables import table_path
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -34,8 +35,8 @@ MAX_REPEATED_PERCENT = 30
 MIN_WORDS_FOR_CHARACTERS = 20
 MIN_WORDS_FOR_COMMON_WORDS = 100
 #: Jensen-Shannon distances (0 to 1) above which a document is rejected.
-MAX_CHARACTER_DISTANCE = 0.19
-MAX_COMMON_WORD_DISTANCE = 0.45
+MAX_CHARACTER_DISTANCE = 0.22
+MAX_COMMON_WORD_DISTANCE = 0.25
 
 #: The most frequent function words of each language.
 COMMON_WORDS = {
@@ -88,14 +89,14 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     upper, digits, stops = count("[^A-Z]+"), count("[^0-9]+"), count(r"""[^.,;:!?'"()\-]+""")
     docs = docs.withColumns({"upper": upper, "digits": digits, "stops": stops,
                              "n_signs": F.length("signs")})
-    in_place = [F.size(F.filter("places", lambda p, k=k: p == k)) for k in range(1, 13)]
+    times = lambda k: F.size(F.filter("places", lambda p: p == k))
     return docs.withColumns({
         "characters": _share_histogram(
             [F.col("upper"), F.col("digits"), F.col("stops"),
              F.col("n_signs") - F.col("upper") - F.col("digits") - F.col("stops"),
              F.greatest(F.col("word_chars") - F.col("n_signs"), F.lit(0))], F.col("word_chars")),
         "common": _share_histogram(
-            [*in_place, F.col("n_words") - F.size("places")], F.col("n_words")),
+            [*map(times, range(1, 13)), F.col("n_words") - F.size("places")], F.col("n_words")),
     })
 
 
@@ -147,7 +148,10 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     distances (null where the text is too short), ``base_failed`` and ``kept``."""
     base = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                        F.col(lang).alias("lang"))
-    references = language_references(base.select("text", "lang"))
+    # Stored, so that Spark knows how small the references are before it plans the join.
+    folder = new_work_dir(docs.sparkSession, "language-references")
+    language_references(base.select("text", "lang")).write.parquet(f"{folder}/references")
+    references = docs.sparkSession.read.parquet(f"{folder}/references")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     found = with_histograms(base).withColumns({
         "lines": lines, "n_symbols": F.length(F.regexp_replace("signs", r"[^#*$%&|<>]+", "")).cast("long")})
