@@ -42,7 +42,9 @@ def approx_distinct_counts(vms: DataFrame, lg_config_k: int = 14) -> DataFrame:
     few hundred are exact.
     """
     def est(c: str):
-        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+        # Sketches skip empty text, so they are fed the hash of each id.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(
+            F.when(F.col(c).isNotNull(), F.xxhash64(c)), lg_config_k))
     g = vms.rollup("vmcategory").agg(
         F.grouping_id().alias("_gid"), est("vmid").alias("vms"),
         est("subscriptionid").alias("subscriptions"), est("deploymentid").alias("deployments"))

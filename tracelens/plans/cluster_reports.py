@@ -668,14 +668,14 @@ def request_vs_usage(events: DataFrame, usage: DataFrame) -> DataFrame:
     """Requested resources (latest request by time) against peak usage, per
     instance with usage. Both sides are aggregated to one row per instance
     before the join."""
-    d = distinct_events(events).filter(
-        F.col("resource_request_cpus").isNotNull() | F.col("resource_request_memory").isNotNull())
+    d = distinct_events(events.filter(F.col("resource_request").isNotNull()))
     req = (d.groupBy(*INSTANCE)
            .agg(_latest("resource_request_cpus", "resource_request_memory").alias("_r"))
            .select(*INSTANCE, F.col("_r.resource_request_cpus").alias("request_cpus"),
                    F.col("_r.resource_request_memory").alias("request_memory")))
-    peak = (distinct_usage(usage).groupBy(*INSTANCE)
-            .agg(F.max("maximum_cpu").alias("peak_cpus"), F.max("maximum_memory").alias("peak_memory")))
+    # Repeated records change no maximum, so they need not go first.
+    peak = finished_only(usage).groupBy(*INSTANCE).agg(
+        F.max("maximum_usage.cpus").alias("peak_cpus"), F.max("maximum_usage.memory").alias("peak_memory"))
 
     def ratio(p, r):
         return F.when(F.col(r) != 0, F.col(p) / F.col(r))

@@ -108,53 +108,31 @@ def _classifier(features: list[str], label: str, family: str) -> Pipeline:
     return Pipeline(stages=[idx, enc, asm, scale, lr])
 
 
-def survival_by_hour(vms: DataFrame, max_hours: int = 720) -> DataFrame:
-    """``(hour, survival)``: the share of VMs with a known lifetime that lived
-    longer than ``hour`` hours, for hours 0..max_hours. VMs still running count
-    as surviving up to their observed span. The table has at most
-    ``max_hours + 1`` rows whatever the input size."""
-    life = lifetime_seconds()
-    b = F.least(F.floor(life / F.lit(3600)).cast("int"), F.lit(max_hours + 1))
-    counts = (vms.filter(life.isNotNull()).groupBy(b.alias("hour"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    above = Window.orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.sum("n").over(Window.partitionBy())
-    s = counts.select("hour", (F.coalesce(F.sum("n").over(above), F.lit(0)) / total).alias("survival"))
-    return s.filter(F.col("hour") <= max_hours)
-
-
-def vm_lifetime_class_model(vms: DataFrame, train_end: int = TRAIN_END,
+def vm_lifetime_class_model(vms: DataFrame, subscriptions: DataFrame, train_end: int = TRAIN_END,
                             trace_end: int = STILL_RUNNING) -> DataFrame:
     """Probability that a VM lives at least a day, scored on VMs created
     after ``train_end`` by a model trained on VMs created before it.
 
-    A logistic model gives q, the chance of living a day, from the creation
-    features. A VM only gets a label if it is deleted before the trace ends,
-    ``H`` after its creation, so the score is the chance of a long life given
-    deletion within H: ``(q - S(H)) / (1 - S(H))`` with S the survival curve of
-    the training VMs (0 when H is under a day).
+    A logistic model reads what is known when the VM is created: its own
+    category and size, the hour, the lifetimes of VMs that its subscription has
+    deleted before, and how long the subscription has been in use.
     """
+    first = subscriptions.groupBy("subscriptionid").agg(F.min("firstvmcreated").alias("_first"))
+    vms = vms.join(first, on="subscriptionid", how="left")
+    age = F.greatest(F.col("vmcreated") - F.col("_first"), F.lit(0)) / F.lit(3600.0)
     life = lifetime_seconds()
     labelled = vms.withColumn(
         "long", F.when(life.isNotNull() & (F.col("vmdeleted") != trace_end),
                        life >= LONG_HOURS * 3600))
-    feats = cut_lineage(_history_features(labelled).withColumn("_y", F.col("long").cast("double")))
+    feats = cut_lineage(_history_features(labelled).withColumns({
+        "_y": F.col("long").cast("double"),
+        "f_age": F.coalesce(F.log1p(age), F.lit(0.0)), "f_no_age": F.col("_first").isNull().cast("double")}))
     names = [c for c in feats.columns if c.startswith("f_")]
     train = feats.filter((F.col("vmcreated") < train_end) & F.col("long").isNotNull())
     test = feats.filter((F.col("vmcreated") >= train_end) & F.col("long").isNotNull())
     model = _fit(_classifier(names, "_y", "binomial"), train)
-    q = vector_to_array("probability")[1]
-    survival = survival_by_hour(vms.filter(F.col("vmcreated") < train_end))
-    horizon = F.lit(trace_end) - F.col("vmcreated")
-    scored = (model.transform(test).select("vmid", "vmcreated", "long", q.alias("_q"),
-                                           horizon.alias("_h"))
-              .withColumn("hour", F.floor(F.col("_h") / F.lit(3600)).cast("int"))
-              .join(F.broadcast(survival), on="hour", how="left"))
-    s_h = F.coalesce(F.col("survival"), F.lit(0.0))
-    prob = F.when(F.col("_h") < LONG_HOURS * 3600, F.lit(0.0)).otherwise(
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(
-            F.try_divide(F.col("_q") - s_h, F.lit(1.0) - s_h), F.col("_q")))))
-    return scored.select("vmid", "vmcreated", "long", prob.alias("prob"),
+    prob = vector_to_array("probability")[1]
+    return model.transform(test).select("vmid", "vmcreated", "long", prob.alias("prob"),
                          (prob >= 0.5).alias("long_pred"))
 
 
@@ -223,7 +201,8 @@ def vm_cpu_pattern_clusters(readings: DataFrame, k: int = 4, seed: int = 7) -> D
 
 
 def run_vm_lifetime_class_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return vm_lifetime_class_model(read_table(spark, base_dir, "vmtable"))
+    return vm_lifetime_class_model(read_table(spark, base_dir, "vmtable"),
+                                   read_table(spark, base_dir, "subscriptions"))
 
 
 def run_vm_avgcpu_class_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -223,8 +223,7 @@ def export_deployment_frequency(deployments: DataFrame, path: str) -> None:
     """Write the whole size histogram as tab-separated text with header
     ``bucket``, ``Freq``, ascending, overwriting ``path``."""
     from tracelens.sources.sinks import write_tsv
-    write_tsv(deployment_frequency(deployments).orderBy("bucket")
-              .withColumnRenamed("freq", "Freq"), path)
+    write_tsv(deployment_frequency(deployments).withColumnRenamed("freq", "Freq"), path, "bucket")
 
 
 def deployment_cdf_report(deployments: DataFrame, curves: DataFrame,

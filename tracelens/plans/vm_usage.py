@@ -104,7 +104,7 @@ def _deltas(vms: DataFrame, group_cols: list[str], last_slot: int) -> DataFrame:
     end = _ceil_slot(F.col("vmdeleted"))
     cores = F.coalesce(decode_cores().cast("bigint"), F.lit(0).cast("bigint"))
     runs = (vms.select(*group_cols, start.alias("_s"), end.alias("_e"), cores.alias("_c"))
-            .filter(F.col("_s").isNotNull() & F.col("_e").isNotNull()
+            .filter(F.col("vmcreated").isNotNull() & F.col("_e").isNotNull()
                     & (F.col("_s") < F.col("_e")) & (F.col("_s") <= F.lit(last_slot))))
     ev = runs.select(*group_cols, F.explode(F.array(
         F.struct(F.col("_s").alias("slot"), F.lit(1).cast("bigint").alias("dv"), F.col("_c").alias("dc")),
@@ -145,7 +145,7 @@ def vm_cpu_demand_timeline(vms: DataFrame, last_slot: int = LAST_SLOT) -> DataFr
         return F.coalesce(nan_to_null(c).cast(CPU_DECIMAL) * cores, F.lit(0).cast(CPU_DECIMAL))
     runs = (vms.select(start.alias("_s"), end.alias("_e"), cores.alias("_c"),
                        used("avgcpu").alias("_ua"), used("p95maxcpu").alias("_up"))
-            .filter(F.col("_s").isNotNull() & F.col("_e").isNotNull()
+            .filter(F.col("vmcreated").isNotNull() & F.col("_e").isNotNull()
                     & (F.col("_s") < F.col("_e")) & (F.col("_s") <= F.lit(last_slot))))
     ev = runs.select(F.explode(F.array(
         F.struct(F.col("_s").alias("slot"), F.lit(1).cast("bigint").alias("dv"),

@@ -136,10 +136,11 @@ def flatten(df: DataFrame, table: str, keep: list[str] | tuple = ()) -> DataFram
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file is there and not empty."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).getLen() > 0
 
 
 def present_prefix(spark: SparkSession, folder: str, table: str, max_shards: int) -> int:
@@ -170,9 +171,10 @@ def scan_shards(spark: SparkSession, folder: str, table: str, max_shards: int =
 def sample_shard(spark: SparkSession, folder: str, table: str, n: int = 10_000,
                  shard: int = 0) -> DataFrame:
     """Flat rows of the first ``n`` lines of one finished shard, in file order."""
+    # One compressed file is one task, so a limit takes its first lines and reads no further.
     path = os.path.join(folder, shard_name(table, shard))
-    rows = read_json_shards(spark, [path], table).filter(F.col("line_no") < n)
-    return flatten(rows.orderBy("line_no"), table)
+    raw = spark.read.schema(RAW_SCHEMA[table]).option("mode", "FAILFAST").json(path)
+    return flatten(cast_raw(raw.limit(n), table), table)
 
 
 def flatten_all(spark: SparkSession, folder: str, table: str) -> DataFrame:

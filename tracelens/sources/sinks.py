@@ -25,14 +25,13 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Non
      .csv(path))
 
 
-def write_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_tsv(df: DataFrame, path: str, order_by: str) -> None:
     """Tab-separated text with a header, overwriting.
 
-    ``single_file`` keeps one header and the row order of ``df`` by writing
-    one part file; use it only for tables whose size is bounded, such as a
-    histogram over distinct values.
+    One part file holds all rows, ascending by ``order_by``; use it only for
+    tables whose size is bounded, such as a histogram over distinct values.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1).sortWithinPartitions(order_by)
     out.write.mode("overwrite").option("header", True).option("sep", "\t").csv(path)
 
 
