@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens.llm.components import connected_components, least_linked
+from tracelens.llm.id_filter import build_filter, may_hold
 from tracelens.llm.shingles import mix, set_numbers, shingle_sets
 from tracelens.session import cut_lineage
 from tracelens.tables import table_path
@@ -43,8 +44,6 @@ MAX_DIFFERENT_HASHES = 36
 #: Sets of a block, and shingles compared at once: a matrix of them takes 16 MB.
 BLOCK = 1_024
 COLUMNS = 4_096
-#: Bits of the filter of documents whose sets are needed again: 8 MB at any scale.
-FILTER_BITS = 1 << 26
 
 
 def band_edges(largest: int) -> np.ndarray:
@@ -153,31 +152,16 @@ def signature_table(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(sign, "signature long, node long")
 
 
-def _filter_bit(ids: np.ndarray) -> np.ndarray:
-    return mix(ids.view(np.uint64)) % np.uint64(FILTER_BITS)
-
-
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(node, shingles) of the documents in ``wanted`` (doc_id). A bit filter of fixed size
     tells most other documents apart before their texts are split again."""
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            bit = np.unique(_filter_bit(batch["doc_id"].to_numpy(np.int64)))
-            yield pd.DataFrame({"place": (bit >> np.uint64(6)).astype(np.int64),
-                                "bits": (np.uint64(1) << (bit & np.uint64(63))).view(np.int64)})
-
-    rows = wanted.mapInPandas(number, "place long, bits long").groupBy("place").agg(
-        F.bit_or("bits").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(build_filter(wanted))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            bit = _filter_bit(batch["doc_id"].to_numpy(np.int64))
-            held = shared.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)
-            hashes, sizes = shingle_sets(batch["text"][held == 1].drop_duplicates().tolist())
+            held = may_hold(shared.value, batch["doc_id"].to_numpy(np.int64))
+            hashes, sizes = shingle_sets(batch["text"][held].drop_duplicates().tolist())
             sets = np.split(hashes.view(np.int64), np.cumsum(sizes)[:-1]) if len(sizes) else []
             yield pd.DataFrame({"node": set_numbers(hashes, sizes).view(np.int64),
                                 "shingles": pd.Series(sets, dtype=object)})

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.llm.id_filter import build_filter, may_hold
 from tracelens.llm.labels import held_out, training_labels
 from tracelens.tables import table_path
 
@@ -151,7 +152,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float]:
     """
     spark = docs.sparkSession
     known = labels.withColumn("half", (F.xxhash64("label_id") % 2 != 0).cast("int"))
-    texts = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("label_id"))
+    # Most texts without a label are left out before the join shuffles them.
+    listed = spark.sparkContext.broadcast(build_filter(labels.select(F.col("label_id").cast("long"))))
+
+    @F.pandas_udf("boolean")
+    def may_be_labelled(ids: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(listed.value, ids.fillna(0).to_numpy(np.int64)))
+
+    texts = docs.select("doc_id", "text").where(may_be_labelled(F.col("doc_id").cast("long"))).join(
+        known, F.col("doc_id") == F.col("label_id"))
     counts = count_grams(texts.select("text", "label", "half"))
     n = np.zeros((4, CELLS), np.int64)
     n[:, counts["cell"]] = counts[[f"n{k}" for k in range(4)]].to_numpy().T
