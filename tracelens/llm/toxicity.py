@@ -187,7 +187,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        ratios = mean_ratios(texts.tolist(), shared.value)
+        # A thousand texts at a time, as each character takes 16 bytes meanwhile.
+        ratios = np.concatenate([mean_ratios(texts.iloc[k: k + 1000].tolist(), shared.value)
+                                 for k in range(0, max(len(texts), 1), 1000)])
         return pd.Series(1 / (1 + np.exp(-np.clip(slope * ratios + offset, -30, 30))))
 
     return docs.select(F.struct("*").alias("row"), F.col("text")).select("row", score("text").alias("score"))
