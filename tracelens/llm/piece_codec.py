@@ -3,10 +3,10 @@
 Texts repeat their words, so a batch's new words are encoded together. Their text is
 indexed by a suffix array, a binary search finds the range of suffixes that begin with
 each piece, and every place in a range is an edge from where the piece begins to where it
-ends. Sorted by position, the edges are relaxed from left to right: the encoding of a
-word's first characters up to a position ends with the one piece whose neighbour before
-it would stay apart from it under the vocabulary's merges. The ids equal those of the
-SentencePiece library; only the vocabulary itself is read with it.
+ends. Sorted by position, the edges are relaxed from left to right, in all words at once:
+the encoding of a word's first characters up to a position ends with the one piece whose
+neighbour before it would stay apart from it under the vocabulary's merges. The ids equal
+those of the SentencePiece library; only the vocabulary itself is read with it.
 
 Defined results: null and empty texts have no ids and decode to an empty text; characters
 outside the vocabulary become byte pieces; repeated rows are encoded each; an empty table
@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +33,9 @@ LONGEST = 16
 #: Words whose ids a worker keeps, and characters indexed at once.
 KEPT_WORDS = 800_000
 INDEXED = 1 << 20
+#: A time after all merges, and marks of places in a word that aren't the end of a piece.
+NEVER = 1 << 40
+UNREACHED, WORD_START = -2, -1
 
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]*")
 
@@ -56,8 +58,8 @@ class PieceCodec:
         self.written = [p.replace(SPACE, " ").encode("utf-8") for p in self.pieces]
         for b, i in self.bytes.items():
             self.written[i] = bytes([b])
-        normal = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.rank = {self.pieces[i]: (-model.get_score(i), i) for i in normal}
+        normal = self._learn_merges([i for i in every if not (
+            model.is_byte(i) or model.is_control(i) or model.is_unknown(i))], model.get_score)
         self.ids = np.array(normal)
         self.lengths = np.array([len(self.pieces[i]) for i in normal])
         # Numbers for the vocabulary's characters; 0 ends a word and 1 is any other.
@@ -67,32 +69,63 @@ class PieceCodec:
         self.low = _keys(codes)
         codes[np.arange(LONGEST)[None] >= self.lengths[:, None]] = 0xFFFF
         self.high = _keys(codes)
-        self.apart: dict[int, bool] = {}
+        self.byte_ids = np.array([self.bytes[b] for b in range(256)])
         self.words: dict[str, bytes] = {}
 
+    def _learn_merges(self, normal: list[int], score) -> list[int]:
+        """Finds the merge that makes each piece, and returns the pieces that merges reach.
+
+        ``made[i]`` is when piece i is merged (-1 for a character), ``halves[:, i]`` from
+        what; ``pairs`` and ``pair_made`` list every pair whose text is a piece."""
+        number = {self.pieces[i]: i for i in normal}
+        self.made = np.full(len(self.pieces), -1)
+        for place, i in enumerate(sorted((i for i in normal if len(self.pieces[i]) > 1), key=lambda i: -score(i))):
+            self.made[i] = place
+        split = np.array([(number[p[:k]], number[p[k:]], i, len(p)) for p, i in number.items()
+                          for k in range(1, len(p)) if p[:k] in number and p[k:] in number], np.int64).reshape(-1, 4)
+        split = split[np.lexsort((split[:, 1], split[:, 0]))]
+        self.pairs = np.append(split[:, 0] << 20 | split[:, 1], np.iinfo(np.int64).max)
+        self.pair_made = np.append(self.made[split[:, 2]], NEVER)
+        self.halves = np.full((2, len(self.pieces)), -1)
+        reached = self.made < 0
+        for length in range(2, LONGEST + 1):  # halves are shorter than what they make
+            left, right, whole, _ = split[split[:, 3] == length].T
+            known = reached[left] & reached[right]
+            left, right, whole = left[known], right[known], whole[known]
+            right_one = self.stay_apart(left, right, 2 * self.made[whole])
+            self.halves[:, whole[right_one]] = left[right_one], right[right_one]
+            reached[whole[right_one]] = True
+        return [i for i in normal if reached[i]]
+
     def _codes(self, text: str) -> np.ndarray:
         chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         place = np.minimum(np.searchsorted(self.alphabet, chars), len(self.alphabet) - 1)
         return np.where(self.alphabet[place] == chars, place + 2, 1).astype(np.uint64)
 
-    def stay_apart(self, left: int, right: int) -> bool:
-        """Whether the merges leave two neighbouring pieces as they are."""
-        key = left << 20 | right
-        if key not in self.apart:
-            if len(self.apart) > 2 * KEPT_WORDS:
-                self.apart.clear()
-            parts = list(self.pieces[left] + self.pieces[right])
-            while True:
-                joined = [(self.rank[a + b][0], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank]
-                if not joined:
-                    break
-                k = min(joined)[1]
-                parts[k: k + 2] = [parts[k] + parts[k + 1]]
-            self.apart[key] = parts == [self.pieces[left], self.pieces[right]]
-        return self.apart[key]
+    def stay_apart(self, left: np.ndarray, right: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Whether merges made earlier than ``before`` (twice a time) join none of the
+        neighbouring pieces.
+
+        The merges that made the two pieces are undone from the last to the first. The parts
+        that then meet at the border must not merge earlier than the merge just undone; of
+        two equal merges the left one comes first."""
+        apart, rows = np.ones(len(left), bool), np.arange(len(left))
+        while len(rows):
+            key = left << 20 | right
+            place = np.searchsorted(self.pairs, key)
+            joined = 2 * np.where(self.pairs[place] == key, self.pair_made[place], NEVER) < before
+            apart[rows[joined]] = False
+            a, b = self.made[left], self.made[right]
+            more = ~joined & (np.maximum(a, b) >= 0)
+            rows, left, right, a, b = rows[more], left[more], right[more], a[more], b[more]
+            undo_right = b >= a
+            before = 2 * np.maximum(a, b) + undo_right
+            left, right = (np.where(undo_right, left, self.halves[1, left]),
+                           np.where(undo_right, self.halves[0, right], right))
+        return apart
 
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(end, start, piece) of every place of every piece, by end and longest first."""
+        """(end, start, piece) of every place of every piece."""
         padded = np.concatenate([codes, np.zeros(LONGEST, np.uint64)])
         keys = _keys(np.lib.stride_tricks.sliding_window_view(padded, LONGEST)[: len(codes)])
         order = np.lexsort(keys[::-1])
@@ -101,9 +134,7 @@ class PieceCodec:
         count = last - first
         piece = np.repeat(np.arange(len(count)), count)
         start = order[np.arange(len(piece)) - np.repeat(np.cumsum(count) - count - first, count)]
-        end = start + self.lengths[piece]
-        by_end = np.lexsort((start, end))
-        return end[by_end], start[by_end], self.ids[piece[by_end]]
+        return start + self.lengths[piece], start, self.ids[piece]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word."""
@@ -111,36 +142,41 @@ class PieceCodec:
         text, size = "\0".join(words) + "\0", len(self.pieces)
         codes = self._codes(text)
         codes[starts[1:] - 1] = 0
-        # The last piece up to each place, and where it begins: -1 at the start of a word.
-        piece, begin = [None] * (len(codes) + 1), [0] * (len(codes) + 1)
-        for s in starts:
-            piece[s] = -1
         end, start, ids = self.edges(codes)
         other = np.flatnonzero(codes == 1)  # characters that no piece holds
-        end, start = np.append(end, other + 1), np.append(start, other)
-        ids = np.append(ids, size + np.array([ord(text[k]) for k in other], np.int64))
-        order = np.argsort(end, kind="stable")
-        known = self.apart
-        for e, s, i in zip(end[order].tolist(), start[order].tolist(), ids[order].tolist()):
-            if piece[e] is None and (before := piece[s]) is not None:
-                if before != -1 and i < size and before < size:
-                    apart = known.get(before << 20 | i)
-                    if not (self.stay_apart(before, i) if apart is None else apart):
-                        continue
-                piece[e], begin[e] = i, s
-        found = []
-        for s, e in zip(starts[:-1].tolist(), (starts[1:] - 1).tolist()):
-            back = []
-            while e > s:
-                i = piece[e]
-                if i < size:
-                    back.append(i)
-                else:
-                    back += [self.bytes[b] for b in reversed(chr(i - size).encode("utf-8", "replace"))]
-                e = begin[e]
-            back.reverse()
-            found.append(array("I", back).tobytes())
-        return found
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        end, start, ids = np.append(end, other + 1), np.append(start, other), np.append(ids, size + chars[other])
+        # Edges that end equally far into their words are relaxed together.
+        depth = end - np.repeat(starts[:-1], np.diff(starts))[start]
+        order = np.argsort(depth.astype(np.uint16) if depth.max(initial=0) < 1 << 16 else depth, kind="stable")
+        end, start, ids = end[order], start[order], ids[order]
+        # The last piece up to each place, and where it begins.
+        piece, begin = np.full(len(codes) + 1, UNREACHED), np.zeros(len(codes) + 1, np.int64)
+        piece[starts] = WORD_START
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(depth))])
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            e, s, i = end[low:high], start[low:high], ids[low:high]
+            before = piece[s]
+            fits = before != UNREACHED
+            pair = np.flatnonzero((before >= 0) & (before < size) & (i < size))
+            fits[pair] = self.stay_apart(before[pair], i[pair], np.full(len(pair), 2 * NEVER))
+            piece[e[fits]], begin[e[fits]] = i[fits], s[fits]
+        # All words are walked back together to find the places where their pieces end.
+        used, at = np.zeros(len(codes) + 1, bool), starts[1:] - 1
+        while len(at := at[piece[at] != WORD_START]):
+            used[at] = True
+            at = begin[at]
+        ends = np.flatnonzero(used)
+        found = piece[ends]
+        strange = found >= size
+        written = "".join(map(chr, (found[strange] - size).tolist()))
+        width = np.ones(len(found), np.int64)
+        width[strange] = [len(c.encode("utf-8", "replace")) for c in written]
+        packed = np.repeat(found, width)
+        packed[np.repeat(strange, width)] = self.byte_ids[np.frombuffer(written.encode("utf-8", "replace"), np.uint8)]
+        cuts = 4 * np.append(0, np.cumsum(width))[np.searchsorted(ends, starts, side="right")]
+        data = packed.astype("<u4").tobytes()
+        return [data[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text."""
