@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import zlib
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ SPACE = "▁"
 LONGEST = 16
 #: Words whose ids a worker keeps, and characters indexed at once.
 KEPT_WORDS = 800_000
-INDEXED = 1 << 20
+INDEXED = 1 << 18
 #: A time after all merges, and marks of places in a word that aren't the end of a piece.
 NEVER = 1 << 40
 UNREACHED, WORD_START = -2, -1
@@ -63,7 +64,9 @@ class PieceCodec:
         self.ids = np.array(normal)
         self.lengths = np.array([len(self.pieces[i]) for i in normal])
         # Numbers for the vocabulary's characters; 0 ends a word and 1 is any other.
-        self.alphabet = np.array(sorted({ord(c) for i in normal for c in self.pieces[i]}), np.uint32)
+        alphabet = sorted({ord(c) for i in normal for c in self.pieces[i]})
+        self.code_of = np.ones(sys.maxunicode + 1, np.uint64)
+        self.code_of[alphabet] = np.arange(len(alphabet)) + 2
         codes = self._codes("".join(self.pieces[i].ljust(LONGEST, "\0") for i in normal)).reshape(-1, LONGEST)
         codes[np.arange(LONGEST)[None] >= self.lengths[:, None]] = 0
         self.low = _keys(codes)
@@ -86,6 +89,8 @@ class PieceCodec:
         split = split[np.lexsort((split[:, 1], split[:, 0]))]
         self.pairs = np.append(split[:, 0] << 20 | split[:, 1], np.iinfo(np.int64).max)
         self.pair_made = np.append(self.made[split[:, 2]], NEVER)
+        self.may_merge = np.zeros(1 << 22, bool)  # tells most other pairs apart at once
+        self.may_merge[_slot(split[:, 0], split[:, 1])] = True
         self.halves = np.full((2, len(self.pieces)), -1)
         reached = self.made < 0
         for length in range(2, LONGEST + 1):  # halves are shorter than what they make
@@ -98,9 +103,7 @@ class PieceCodec:
         return [i for i in normal if reached[i]]
 
     def _codes(self, text: str) -> np.ndarray:
-        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        place = np.minimum(np.searchsorted(self.alphabet, chars), len(self.alphabet) - 1)
-        return np.where(self.alphabet[place] == chars, place + 2, 1).astype(np.uint64)
+        return self.code_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Whether merges made earlier than ``before`` (twice a time) join none of the
@@ -111,9 +114,10 @@ class PieceCodec:
         two equal merges the left one comes first."""
         apart, rows = np.ones(len(left), bool), np.arange(len(left))
         while len(rows):
-            key = left << 20 | right
+            joined = self.may_merge[_slot(left, right)]
+            key = left[joined] << 20 | right[joined]
             place = np.searchsorted(self.pairs, key)
-            joined = 2 * np.where(self.pairs[place] == key, self.pair_made[place], NEVER) < before
+            joined[joined] = (self.pairs[place] == key) & (2 * self.pair_made[place] < before[joined])
             apart[rows[joined]] = False
             a, b = self.made[left], self.made[right]
             more = ~joined & (np.maximum(a, b) >= 0)
@@ -197,6 +201,10 @@ class PieceCodec:
         return b"".join(map(self.written.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def _slot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left * 40_503 + right * 2_654_435_761 >> 7) & ((1 << 22) - 1)
+
+
 def _keys(codes: np.ndarray) -> list[np.ndarray]:
     """Sort keys of rows of ``LONGEST`` 16-bit codes, the first four codes first."""
     packed = [np.zeros(len(codes), np.uint64) for _ in range(LONGEST // 4)]
@@ -207,7 +215,7 @@ def _keys(codes: np.ndarray) -> list[np.ndarray]:
 
 def _search(keys: list[np.ndarray], wanted: list[np.ndarray], after: bool) -> np.ndarray:
     """Where each wanted row belongs among sorted rows, before or after equal ones."""
-    low, high = np.zeros(len(wanted[0]), np.int64), np.full(len(wanted[0]), len(keys[0]))
+    low, high = (np.searchsorted(keys[0], wanted[0], side) for side in ("left", "right"))
     while (open_ := low < high).any():
         middle = np.minimum((low + high) // 2, len(keys[0]) - 1)
         less, equal = np.zeros(len(low), bool), np.ones(len(low), bool)
@@ -230,7 +238,7 @@ def encode_column(text, path: str):
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        parts = [codec(path).encode(texts.iloc[k: k + 2000].tolist()) for k in range(0, len(texts), 2000)]
+        parts = [codec(path).encode(texts.iloc[k: k + 500].tolist()) for k in range(0, len(texts), 500)]
         return pd.Series([np.frombuffer(i, np.int32) for part in parts for i in part])
 
     # Else Spark would encode again for each later use of the column.
