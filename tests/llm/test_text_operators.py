@@ -157,8 +157,10 @@ def test_piece_ids_equal_the_library(spark, docs):
     path = piece_codec.default_model_path()
     library = SentencePieceProcessor(model_file=path)
     rows = docs.select("text", piece_codec.encode_column(F.col("text"), path).alias("ids")).withColumn(
-        "back", piece_codec.decode_column(F.col("ids"), path)).collect()
+        "back", piece_codec.decode_column(F.col("ids"), path)).withColumn(
+        "found", piece_codec.verify_column(F.col("text"), path)).collect()
     for r in rows:
+        assert tuple(r["found"]) == (len(r["ids"]), zlib.crc32(np.array(r["ids"], "<u4").tobytes()), True)
         assert r["ids"] == library.encode(r["text"] or "") and r["back"] == (r["text"] or "")
 
 

@@ -255,15 +255,25 @@ def decode_column(ids, path: str):
     return decode(ids)
 
 
-def run_piece_codec(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Number and checksum of every document's piece ids, and whether they decode to its text."""
-    path = default_model_path()
+def verify_column(text, path: str):
+    """Column of the number and checksum of a text's piece ids, and whether they decode to it.
+
+    Ids are encoded and decoded in one pass, so that they needn't leave the worker."""
+
+    @F.pandas_udf("n_ids long, ids_crc32 long, round_trip boolean")
+    def verify(texts: pd.Series) -> pd.DataFrame:
+        codes, found = codec(path), []
+        for k in range(0, max(len(texts), 1), 500):
+            part = texts.iloc[k: k + 500].tolist()
+            found += [(len(ids) // 4, zlib.crc32(ids), codes.decode(np.frombuffer(ids, np.int32)) == (text or ""))
+                      for text, ids in zip(part, codes.encode(part))]
+        return pd.DataFrame(found, columns=["n_ids", "ids_crc32", "round_trip"])
 
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(i, "<u4").tobytes()) for i in ids])
+    return verify.asNondeterministic()(text)
 
-    docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
-    encoded = docs.withColumn("ids", encode_column(F.col("text"), path))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), checksum("ids").alias("ids_crc32"),
-                          (decode_column(F.col("ids"), path) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+def run_piece_codec(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and checksum of every document's piece ids, and whether they decode to its text."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    return docs.select("doc_id", verify_column(F.col("text"), default_model_path()).alias("found")).select(
+        "doc_id", "found.*")
