@@ -10,42 +10,54 @@ band's offset added. The result is exact; the splits only balance the work.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions.columns import is_value
 from tracelens.session import cut_lineage
 
-DEFAULT_BANDS = 64
+# Without a given number of bands there is one for each so many rows, within these
+# bounds: enough to keep a small cluster busy, and few enough to list in a plan.
+ROWS_PER_BAND = 1_000_000
+FEWEST_BANDS, MOST_BANDS = 64, 1_024
 
 
-def band_splits(df: DataFrame, order_col: str, bands: int = DEFAULT_BANDS) -> list[float]:
+def band_splits(df: DataFrame, order_col: str, bands: int | None = None) -> list[float]:
     """Approximate quantile splits of ``order_col``; at most ``bands - 1`` values.
 
     Any splits give an exact running sum; they only balance the work. Taking
     them from the raw rows rather than from an aggregated table costs one scan
     with quantile sketches merged map-side, and no shuffle of the rows.
     """
-    if bands <= 1:
+    if bands is not None and bands <= 1:
         return []
-    probs = [i / bands for i in range(1, bands)]
-    row = df.select(F.percentile_approx(order_col, probs, 4 * bands).alias("s")).first()
-    splits = row["s"] if row is not None and row["s"] is not None else []
+    fine = bands or MOST_BANDS
+    probs = [i / fine for i in range(1, fine)]
+    row = df.select(F.percentile_approx(order_col, probs, 4 * fine).alias("s"),
+                    F.count(F.lit(1)).alias("n")).first()
+    splits = row["s"] or []
+    if bands is None:
+        # The finest splits are thinned out by powers of two, as the rows are counted with them.
+        wanted = max(FEWEST_BANDS, row["n"] // ROWS_PER_BAND)
+        step = 1
+        while fine // (2 * step) >= wanted:
+            step *= 2
+        splits = splits[step - 1::step]
     return sorted(set(float(s) for s in splits))
 
 
 def band_of(c: Column, splits: list[float]) -> Column:
     """Number of splits at or below the value: an order-preserving band id."""
-    if not splits:
-        return F.lit(0)
-    return reduce(add, [(c >= F.lit(s)).cast("int") for s in splits])
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high + 1) // 2
+        return F.when(c >= F.lit(splits[middle - 1]), search(middle, high)).otherwise(search(low, middle - 1))
+    return search(0, len(splits))
 
 
 def banded_running_sum(df: DataFrame, order_col: str, value_cols: list[str],
-                       group_cols: list[str] | tuple = (), bands: int = DEFAULT_BANDS,
+                       group_cols: list[str] | tuple = (), bands: int | None = None,
                        inclusive_ties: bool = False, prefix: str = "running_",
                        splits: list[float] | None = None) -> DataFrame:
     """Add ``running_<v>``: the sum of ``v`` over rows of the same group ordered
@@ -104,7 +116,7 @@ def frequency_table(df: DataFrame, value: Column | str, group_cols: list[str] |
 
 def cumulative_percent(freq_df: DataFrame, group_cols: list[str] | tuple = (),
                        bucket: str = "bucket", freq: str = "freq",
-                       out: str = "cum_pct", bands: int = DEFAULT_BANDS,
+                       out: str = "cum_pct", bands: int | None = None,
                        keep_counts: bool = False, write_once: bool = False) -> DataFrame:
     """Exact empirical CDF of a frequency table: running frequency over the
     group's total frequency, times 100 (divided first, as the published curves
@@ -129,14 +141,14 @@ def cumulative_percent(freq_df: DataFrame, group_cols: list[str] | tuple = (),
 
 def empirical_cdf(df: DataFrame, value: Column | str, group_cols: list[str] | tuple = (),
                   bucket: str = "bucket", out: str = "cum_pct",
-                  bands: int = DEFAULT_BANDS) -> DataFrame:
+                  bands: int | None = None) -> DataFrame:
     """One point per distinct value with the percent of rows at or below it."""
     return cumulative_percent(frequency_table(df, value, group_cols, bucket),
                               group_cols, bucket, "freq", out, bands)
 
 
 def concentration_curve(per_key: DataFrame, value: str, keys_out: str = "keys",
-                        bands: int = DEFAULT_BANDS) -> DataFrame:
+                        bands: int | None = None) -> DataFrame:
     """How concentrated a non-negative total is among keys, read from the top.
 
     ``per_key`` holds one row per key with its total in ``value``. The result

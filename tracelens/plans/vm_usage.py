@@ -18,6 +18,7 @@ from tracelens.functions.columns import (
 )
 from tracelens.operators.distribution import concentration_curve
 from tracelens.plans.models import cpu_class
+from tracelens.session import cut_lineage
 from tracelens.tables import read_table
 
 SLOT = 300
@@ -129,14 +130,13 @@ def vm_concurrency_timeline(vms: DataFrame, last_slot: int = LAST_SLOT) -> DataF
 CPU_DECIMAL = "decimal(20,6)"
 
 
-def vm_cpu_demand_timeline(vms: DataFrame, last_slot: int = LAST_SLOT) -> DataFrame:
-    """For every 5-minute slot: running VMs and allocated cores, and the cores
+def vm_cpu_demand_timeline(vms: DataFrame) -> DataFrame:
+    """For every 5-minute slot until the last VM ends: running VMs and allocated cores, and the cores
     they actually used by their average CPU (``sum(cores * avgcpu / 100)``) and
     by their P95 max CPU, the headroom a placement policy could oversubscribe.
     A VM with a missing CPU value holds its cores but adds no use. The same
     sweep as the concurrency timeline: deltas are summed per slot before one
-    running sum over the fixed slot grid, so the work per VM is two rows."""
-    spark = vms.sparkSession
+    running sum over the slots, so the work per VM is two rows."""
     start = F.greatest(_ceil_slot(F.col("vmcreated")), F.lit(0).cast("bigint"))
     end = _ceil_slot(F.col("vmdeleted"))
     cores = F.coalesce(decode_cores().cast("bigint"), F.lit(0).cast("bigint"))
@@ -145,17 +145,17 @@ def vm_cpu_demand_timeline(vms: DataFrame, last_slot: int = LAST_SLOT) -> DataFr
         return F.coalesce(nan_to_null(c).cast(CPU_DECIMAL) * cores, F.lit(0).cast(CPU_DECIMAL))
     runs = (vms.select(start.alias("_s"), end.alias("_e"), cores.alias("_c"),
                        used("avgcpu").alias("_ua"), used("p95maxcpu").alias("_up"))
-            .filter(F.col("vmcreated").isNotNull() & F.col("_e").isNotNull()
-                    & (F.col("_s") < F.col("_e")) & (F.col("_s") <= F.lit(last_slot))))
+            .filter(F.col("vmcreated").isNotNull() & F.col("_e").isNotNull() & (F.col("_s") < F.col("_e"))))
     ev = runs.select(F.explode(F.array(
         F.struct(F.col("_s").alias("slot"), F.lit(1).cast("bigint").alias("dv"),
                  F.col("_c").alias("dc"), F.col("_ua").alias("dua"), F.col("_up").alias("dup")),
         F.struct(F.col("_e").alias("slot"), F.lit(-1).cast("bigint").alias("dv"),
                  (-F.col("_c")).alias("dc"), (-F.col("_ua")).alias("dua"),
                  (-F.col("_up")).alias("dup")),
-    )).alias("_d")).select("_d.*").filter(F.col("slot") <= F.lit(last_slot))
-    deltas = ev.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ["dv", "dc", "dua", "dup"]])
-    grid = spark.range(0, last_slot + 1, SLOT).select(F.col("id").alias("slot"))
+    )).alias("_d")).select("_d.*")
+    deltas = cut_lineage(ev.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ["dv", "dc", "dua", "dup"]]))
+    grid = deltas.agg((F.max("slot") - SLOT).alias("_last")).select(F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.col("_last"), F.lit(SLOT).cast("bigint"))).alias("slot"))
     d = grid.join(deltas, on="slot", how="left")
     w = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -185,7 +185,7 @@ WITH r AS (SELECT greatest(vmcreated + ((-vmcreated) % 300 + 300) % 300, 0) AS s
                   CASE WHEN isnan(avgcpu) THEN NULL ELSE avgcpu END AS a,
                   CASE WHEN isnan(p95maxcpu) THEN NULL ELSE p95maxcpu END AS p
            FROM vmtable WHERE vmcreated IS NOT NULL AND vmdeleted IS NOT NULL),
-g AS (SELECT range AS slot FROM range(0, {LAST_SLOT + 1}, {SLOT}))
+g AS (SELECT unnest(range(0, (SELECT max(e) FROM r WHERE s < e), {SLOT})) AS slot)
 SELECT g.slot, CAST(count(r.s) AS BIGINT) AS running_vms,
        CAST(coalesce(sum(r.c), 0) AS BIGINT) AS running_cores,
        CAST(coalesce(sum(CAST(r.a AS DECIMAL(20,6)) * r.c), 0) AS DOUBLE) / 100.0 AS used_cores_avg,

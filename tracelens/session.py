@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", app_name: str = "tracelens",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state lives on disk, so that it may outgrow an executor's memory.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         # Checkpoint files of tables no longer referenced are removed by Spark,
         # so per-report checkpoints do not pile up in the shared folder.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

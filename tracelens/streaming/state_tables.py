@@ -6,8 +6,8 @@ keys a micro-batch changes are emitted; ``foreachBatch`` then upserts those
 rows into a keyed Parquet table (see ``upsert``). State and progress live in
 the checkpoint, so a stopped or restarted job resumes where it left off and a
 rerun adds nothing. There is no watermark: a late record counts in its own key
-however late it arrives. For large traces, use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
+however late it arrives. ``build_session`` sets the RocksDB state store, which keeps
+this state on disk.
 
 Each function runs its streams to completion over the files present
 (``availableNow``) and returns the maintained table.
