@@ -1,14 +1,15 @@
-"""Toxicity scores from two class-conditional Kneser-Ney character models.
+"""Toxicity scores from two class-conditional word models with Kneser-Ney smoothing.
 
-One model learns the toxic training texts, the other the ordinary ones. Each gives
-the probability of a character after the three before it, with absolute discounting;
-the discounted mass goes to shorter contexts whose continuation counts both classes
-share, so an expression that is rare in either class speaks for neither. A text's
-score compares its mean log-likelihood per character under the two models.
+One model learns the toxic training texts, the other the ordinary ones. A word counts
+once per text that holds it. Each model discounts its counts and gives the mass this
+frees to the distribution of both classes together, so a word that is rare in either
+class speaks weakly, but is never left out; a word that no training text holds speaks for
+neither. Toxic texts hold a few telling words among ordinary ones: a text is compared as
+if each of its words came from the toxic model with a small chance, else from the other.
 
-Characters are folded to 32 symbols, so a model has 32^4 cells (about a million)
-whatever the corpus: the counts come from every labelled text, while the table of
-log-likelihood ratios sent to the executors has a fixed size of 4 MB.
+The counts are a table with a row per distinct word, which grows with the training texts
+and never leaves the executors. Texts meet it in a join: each batch of texts sends every
+distinct word once, with the places of the texts that hold it.
 
 Defined results: null and empty texts get the score of a text that favours neither
 class; repeated rows each get a score; without labels of both classes every score
@@ -17,114 +18,127 @@ is that of the empty text; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType
 
 from tracelens.llm.id_filter import build_filter, may_hold
 from tracelens.llm.labels import held_out, training_labels
+from tracelens.session import cut_lineage
 from tracelens.tables import table_path
 
-SYMBOLS = 32
-ORDER = 4
-CELLS = SYMBOLS**ORDER
-DISCOUNT = 0.75
-#: A cell counts only if its two rates differ by 3 standard errors and by e^1.5, so that
-#: the many small chance differences of ordinary words don't add up in long texts.
-MIN_ERRORS = 3
-MIN_RATIO = 1.5
+DISCOUNT = 0.9
+#: Chance that a word of a toxic text comes from the toxic model.
+TELLING = 0.02
 #: Labelled texts whose ratios set the scale and the threshold of the scores. The
 #: language models themselves count every labelled text.
 SCALING_TEXTS = 5_000
 
+#: Runs of letters and digits, and runs of other signs.
+_WORD = re.compile(r"\w+|[^\w\s]+")
 
-def _symbol_table() -> np.ndarray:
-    """Byte to symbol: 0 for spaces, 1-26 letters of either case, 27 digits, 28
-    other ASCII signs, 29-31 the bytes of other characters."""
-    table = np.full(256, 28, np.uint32)
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    for k in range(26):
-        table[[65 + k, 97 + k]] = k + 1
-    table[48:58] = 27
-    table[128:] = 29 + np.arange(128) % 3
-    return table
 
+def distinct_words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of all texts; the numbers of each text's own distinct words,
+    text by text; and how many each text has."""
+    number: dict[str, int] = defaultdict()
+    number.default_factory = number.__len__
+    held, sizes = array("i"), []
+    for t in texts:
+        found = set(_WORD.findall(t.lower())) if t else ()
+        held.extend(map(number.__getitem__, found))
+        sizes.append(len(found))
+    return list(number), np.array(held, np.int32), np.array(sizes, np.int64)
 
-def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Cell numbers of all 4-character strings of all texts, and where each text's
-    begin. Each text is read as if two blanks stood around it."""
-    parts = [b"   " + (t or "").encode("utf-8", "replace") + b"   " for t in texts]
-    codes = _symbol_table()[np.frombuffer(b"".join(parts), np.uint8)]
-    cells = np.zeros(max(len(codes) - ORDER + 1, 0), np.uint32)
-    for k in range(ORDER):
-        cells = cells * SYMBOLS + codes[k: len(codes) - ORDER + 1 + k]
-    return cells, np.cumsum([0] + [len(p) for p in parts])[:-1]
 
-
-def count_grams(texts: DataFrame) -> pd.DataFrame:
-    """Counts per cell in (text, label, half): one column per label and half. At most
-    one row per cell comes to the driver."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n0 to n3): texts of (text, label, half) that hold each word, by
+    2 * label + half."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((4, CELLS), np.int64)
         for batch in batches:
-            for kind, rows in batch.groupby(2 * batch["label"] + batch["half"]):
-                cells, starts = grams(rows["text"].tolist())
-                whole = np.ones(len(cells), bool)  # no string reaches from one text into the next
-                for k in range(1, ORDER):
-                    whole[starts[1:] - k] = False
-                totals[kind] += np.bincount(cells[whole], minlength=CELLS)
-        cell = np.flatnonzero(totals.any(axis=0))
-        yield pd.DataFrame({"cell": cell, **{f"n{k}": totals[k][cell] for k in range(4)}})
+            words, held, sizes = distinct_words(batch["text"].tolist())
+            kind = np.repeat((2 * batch["label"] + batch["half"]).to_numpy(), sizes)
+            yield pd.DataFrame({"word": words} | {
+                f"n{k}": np.bincount(held[kind == k], minlength=len(words)) for k in range(4)})
 
     columns = [f"n{k}" for k in range(4)]
-    counted = texts.mapInPandas(count, "cell long, " + ", ".join(f"{c} long" for c in columns))
-    return counted.groupBy("cell").agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_pandas()
-
-
-def log_ratios(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """log P(toxic) - log P(ordinary) of the last character, for every cell."""
-    both = toxic + ordinary
-    # Shared continuation counts: in how many contexts a shorter string was met.
-    shorter = np.full(SYMBOLS, 1 / SYMBOLS)
-    for length in range(1, ORDER):
-        longer_met = both.reshape(-1, SYMBOLS ** (length + 1)).sum(axis=0) > 0
-        contexts = longer_met.reshape(SYMBOLS, -1).sum(axis=0)
-        shorter = _discounted(contexts.astype(float), shorter)
-    probability = [_discounted(c.astype(float), shorter) for c in (toxic, ordinary)]
-    ratios = np.log(probability[0]) - np.log(probability[1])
-    clear = (np.abs(ratios) >= MIN_RATIO) & (_errors_apart(toxic, ordinary) >= MIN_ERRORS)
-    return np.where(clear, ratios, 0).astype(np.float32)
-
-
-def _errors_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Standard errors between two classes' rates of a character in its context."""
-    of_a, of_b = (np.maximum(n.reshape(-1, SYMBOLS).sum(axis=1), 1).repeat(SYMBOLS) for n in (a, b))
-    rate = (a + b) / (of_a + of_b)
-    return np.abs(a / of_a - b / of_b) / np.sqrt(np.maximum(rate * (1 - rate), 1e-12) * (1 / of_a + 1 / of_b))
-
-
-def _discounted(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Interpolated probabilities of each string's last character; ``shorter`` has those
-    of the strings without their first character."""
-    rows = counts.reshape(-1, SYMBOLS)
-    total = rows.sum(axis=1, keepdims=True)
-    lower = np.tile(shorter, len(counts) // len(shorter)).reshape(-1, SYMBOLS)
-    freed = DISCOUNT * (rows > 0).sum(axis=1, keepdims=True)
-    mixed = (np.maximum(rows - DISCOUNT, 0) + freed * lower) / np.maximum(total, 1)
-    return np.where(total > 0, mixed, lower).ravel()
-
-
-def mean_ratios(texts: list[str | None], table: np.ndarray) -> np.ndarray:
-    """Mean log-likelihood ratio per character of each text; 0 for an empty one."""
-    cells, starts = grams(texts)
-    ends = np.append(starts[1:], len(cells) + ORDER - 1) - (ORDER - 1)
-    sums = np.concatenate([[0.0], np.cumsum(table[cells], dtype=np.float64)])
-    empty = np.array([not t for t in texts], bool)
-    return np.where(empty, 0.0, (sums[ends] - sums[starts]) / np.maximum(ends - starts, 1))
+    counted = texts.mapInPandas(count, "word string, " + ", ".join(f"{c} long" for c in columns))
+    return counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def word_weights(counts: DataFrame) -> DataFrame:
+    """(word, both, half0, half1): how far each word speaks for the toxic class, learnt
+    from all texts, and for the texts of either half from those of the other half."""
+    classes = {"both": (F.col("n2") + F.col("n3"), F.col("n0") + F.col("n1")),
+               "half0": (F.col("n3"), F.col("n1")), "half1": (F.col("n2"), F.col("n0"))}
+    totals = counts.agg(*[f(n).alias(f"{name}{c}{kind}") for name, pair in classes.items()
+                          for c, n in enumerate(pair)
+                          for kind, f in (("sum", F.sum), ("met", lambda n: F.count_if(n > 0)))]).first()
+
+    def weight(name: str, pair: tuple[Column, Column]) -> Column:
+        size = [totals[f"{name}{c}sum"] or 0 for c in (0, 1)]
+        if not all(size):
+            return F.lit(0.0)
+        shared = (pair[0] + pair[1]) / sum(size)
+        toxic, ordinary = ((F.greatest(n - DISCOUNT, F.lit(0.0)) + DISCOUNT * totals[f"{name}{c}met"] * shared) / size[c]
+                           for c, n in enumerate(pair))
+        return F.when(shared > 0, F.log(1 - TELLING + TELLING * toxic / ordinary)).otherwise(0.0)
+
+    return counts.select("word", *[weight(*item).alias(item[0]) for item in classes.items()])
+
+
+def mean_weights(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """(row, mean): the mean weight of the distinct words of each of ``texts`` (row, text);
+    0 for an empty one. ``weights`` holds ``word`` and ``weight``."""
+    row = StructField("row", texts.schema["row"].dataType)
+    split = StructType([StructField("batch", LongType()), StructField("word", StringType()),
+                        StructField("texts", BinaryType()), StructField("size", LongType()), row])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for k, batch in enumerate(batches):
+            words, held, sizes = distinct_words(batch["text"].to_pylist())
+            n, name = len(sizes), (TaskContext.get().partitionId() << 32) + k
+            width = np.uint16 if n <= 1 << 16 else np.uint32
+            order = np.argsort(held, kind="stable")
+            data = np.repeat(np.arange(n), sizes)[order].astype(width).tobytes()
+            ends = np.cumsum(np.bincount(held, minlength=len(words))) * np.dtype(width).itemsize
+            places = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            rows = batch["row"]
+            names = ["batch", "word", "texts", "size", "row"]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(len(words), name)), pa.array(words, pa.string()), pa.array(places, pa.binary()),
+                pa.nulls(len(words), pa.int64()), pa.nulls(len(words), rows.type)], names)
+            # The rows travel along under names that no word has, as words hold no blanks.
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(n, name)), pa.array([f" {name} {i}" for i in range(n)], pa.string()),
+                pa.array([np.array([i], width).tobytes() for i in range(n)], pa.binary()), pa.array(sizes), rows], names)
+
+    def gather(batch: pa.Table) -> pa.Table:
+        is_row = pc.is_valid(batch["size"])
+        rows, words = batch.filter(is_row), batch.filter(pc.invert(is_row))
+        width = np.uint16 if len(rows) <= 1 << 16 else np.uint32
+        places = words["texts"].to_pylist()
+        each = np.array([len(p) for p in places], np.int64) // np.dtype(width).itemsize
+        sums = np.bincount(np.frombuffer(b"".join(places), width), np.repeat(words["weight"].to_numpy(), each), len(rows))
+        own = np.frombuffer(b"".join(rows["texts"].to_pylist()), width)
+        means = sums[own] / np.maximum(rows["size"].to_numpy(), 1)
+        return pa.table({"row": rows["row"], "mean": means})
+
+    sent = texts.select("row", "text").mapInArrow(send, split)
+    met = sent.join(weights, "word", "left").where("weight is not null or size is not null")
+    return met.select("batch", "texts", "size", "row", "weight").groupBy("batch").applyInArrow(
+        gather, StructType([row, StructField("mean", DoubleType())]))
 
 
 def fit_scale(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -144,8 +158,8 @@ def fit_scale(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(w[0], 1e-3) / spread, w[1]
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float]:
-    """The ratio table of both models, and the slope and offset of the scores.
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float, float]:
+    """The words' weights, and the slope and offset of the scores.
 
     ``labels`` holds ``label_id`` and ``label`` (1: toxic). Scaling needs texts that a
     model hasn't counted, so each half of them is read by the model of the other half.
@@ -161,38 +175,27 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float, float]:
 
     texts = docs.select("doc_id", "text").where(may_be_labelled(F.col("doc_id").cast("long"))).join(
         known, F.col("doc_id") == F.col("label_id"))
-    counts = count_grams(texts.select("text", "label", "half"))
-    n = np.zeros((4, CELLS), np.int64)
-    n[:, counts["cell"]] = counts[[f"n{k}" for k in range(4)]].to_numpy().T
+    weights = cut_lineage(word_weights(cut_lineage(count_words(texts.select("text", "label", "half")))))
 
-    crossed = spark.sparkContext.broadcast([log_ratios(n[3 - h], n[1 - h]) for h in (0, 1)])
+    few = known.orderBy(F.xxhash64("label_id", F.lit(1))).limit(SCALING_TEXTS)
+    sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(few), F.col("doc_id") == F.col("label_id"))
+                         .select(F.struct("label").alias("row"), "text", "half"))
+    seen = pd.concat([mean_weights(sample.where(F.col("half") == h), weights.select("word", F.col(f"half{h}").alias("weight")))
+                      .select("row.label", "mean").toPandas() for h in (0, 1)])
+    return weights.select("word", F.col("both").alias("weight")), *fit_scale(
+        seen["mean"].to_numpy(float), seen["label"].to_numpy(float))
 
-    def ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for half, rows in batch.groupby("half"):
-                yield pd.DataFrame({"ratio": mean_ratios(rows["text"].tolist(), crossed.value[half]),
-                                    "label": rows["label"]})
 
-    few = known.orderBy(F.xxhash64("label_id", F.lit(1))).limit(SCALING_TEXTS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(few), F.col("doc_id") == F.col("label_id"))
-    seen = sample.select("text", "label", "half").mapInPandas(ratios, "ratio double, label int").toPandas()
-    crossed.unpersist()
-    return log_ratios(n[2] + n[3], n[0] + n[1]), *fit_scale(seen["ratio"].to_numpy(), seen["label"].to_numpy())
+def _score(texts: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(row, score) of ``texts`` (row, text), learnt from the labelled ones of ``docs``."""
+    weights, slope, offset = fit(docs, labels)
+    line = F.greatest(F.least(slope * F.col("mean") + offset, F.lit(30.0)), F.lit(-30.0))
+    return mean_weights(texts, weights).select("row", (1 / (1 + F.exp(-line))).alias("score"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(row, score): every input row with its probability of being toxic."""
-    table, slope, offset = fit(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        # A thousand texts at a time, as each character takes 16 bytes meanwhile.
-        ratios = np.concatenate([mean_ratios(texts.iloc[k: k + 1000].tolist(), shared.value)
-                                 for k in range(0, max(len(texts), 1), 1000)])
-        return pd.Series(1 / (1 + np.exp(-np.clip(slope * ratios + offset, -30, 30))))
-
-    return docs.select(F.struct("*").alias("row"), F.col("text")).select("row", score("text").alias("score"))
+    return _score(docs.select(F.struct("*").alias("row"), "text"), docs, labels)
 
 
 def run_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,6 +203,6 @@ def run_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
     labels = training_labels(spark.read.parquet(table_path(base_dir, "labels")), "toxic")
     doc_id = F.col("row.doc_id")
-    return score_toxicity(docs, labels).select(
+    return _score(docs.select(F.struct("doc_id").alias("row"), "text"), docs, labels).select(
         doc_id.alias("doc_id"), held_out(doc_id).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
