@@ -208,3 +208,13 @@ def test_toxic_words_of_common_letters(spark):
     found = toxicity.score_toxicity(texts, training_labels(texts, "bad")).collect()
     assert len(found) == 600
     assert np.mean([(r["score"] >= 0.5) == (r["row"]["bad"] == 1) for r in found]) > 0.98
+
+
+def test_wrapped_license_notices(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n")
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n * modification, are permitted "
+           "provided that the following conditions\n * are met:\n")
+    apart = " other words here".join(mit.split())
+    found = license_scan.find_licenses(spark.createDataFrame([(mit,), (bsd,), (mit + bsd,), (apart,)], "text string"))
+    assert [r["labels"] for r in found.collect()] == ["mit", "bsd", "bsd,mit", ""]

@@ -1,15 +1,15 @@
-"""License notices in texts: exact phrases, and blocks that contain a template.
+"""License notices in texts: exact phrases, and passages that contain a template.
 
 Two searches share one pass over the words of each text:
 
 * phrases, found wherever their words stand consecutively;
-* templates, found by an exact set-similarity join: a line of text meets a
-  template when it holds at least ``MIN_CONTAINMENT`` of the template's distinct
-  words. All template words are put in one global order, rarest first. A line
+* templates, found by an exact set-similarity join: a text meets a template when a
+  window of it holds at least ``MIN_CONTAINMENT`` of the template's distinct words.
+  Windows are ``WINDOW`` times as long as the template and begin at every word, whatever
+  the line breaks. All template words are put in one global order, rarest first. A text
   that meets a template must hold one of the template's first words in that order
-  (prefix filter), have enough distinct words (length filter), and have enough
-  template words left after the first match (positional filter). Only line and
-  template pairs that pass are compared in full.
+  (prefix filter), and enough of its words anywhere (length filter). Only windows of
+  text and template pairs that pass are compared.
 
 Everything is a DataFrame expression; the templates are few and given by the
 caller, and texts are never shuffled.
@@ -20,6 +20,8 @@ repeated rows each get their own result; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,8 @@ TEMPLATES = {
     "all-rights-reserved": "Copyright all rights reserved no part may be reproduced without permission",
 }
 MIN_CONTAINMENT = 0.8
+#: Room for words that a notice has besides the template's.
+WINDOW = 1.25
 
 _WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -63,8 +67,8 @@ def _word_list(text: str) -> list[str]:
 
 
 def template_prefixes(spark: SparkSession, texts: DataFrame, templates: dict[str, str],
-                      min_containment: float) -> list[tuple[str, list[str], int]]:
-    """(label, words rarest first, words needed) for each template.
+                      min_containment: float) -> list[tuple[str, list[str], int, int]]:
+    """(label, words rarest first, words needed, words in a window) for each template.
 
     A word's frequency is the number of texts that hold it. Only template words
     are counted, so the counts are as small as the templates whatever the corpus.
@@ -75,25 +79,25 @@ def template_prefixes(spark: SparkSession, texts: DataFrame, templates: dict[str
         _words(F.col("text")), F.array(*map(F.lit, every)))).alias("word"))
     counts = {r["word"]: r["n"] for r in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
     order = lambda w: (counts.get(w, 0), w)
-    return [(label, sorted(words, key=order), -int(-min_containment * len(words) // 1))
+    return [(label, sorted(words, key=order), -int(-min_containment * len(words) // 1),
+             math.ceil(WINDOW * len(_word_list(templates[label]))))
             for label, words in listed.items() if words]
 
 
-def _template_hits(lines: Column, indexed: list[tuple[str, list[str], int]]) -> Column:
-    """(label, containment) of every template that some line meets."""
+def _template_hits(words: Column, held: Column, indexed: list[tuple[str, list[str], int, int]]) -> Column:
+    """(label, containment) of every template that some window of ``words`` meets; ``held``
+    has the distinct template words among them."""
     hits = []
-    for label, words, needed in indexed:
-        prefix = F.array(*map(F.lit, words[: len(words) - needed + 1]))
-        ordered = F.array(*map(F.lit, words))
-        # Positional filter: words from the first one held to the last must suffice.
-        reachable = lambda line: F.lit(len(words) + 1) - F.array_min(F.transform(
-            F.array_intersect(prefix, line), lambda w: F.array_position(ordered, w)))
-        possible = F.filter(lines, lambda line: (F.size(line) >= needed)
-                            & F.arrays_overlap(line, prefix) & (reachable(line) >= needed))
-        shared = F.array_max(F.transform(possible, lambda line: F.size(F.array_intersect(ordered, line))))
-        hits.append(F.when(shared >= needed, F.struct(F.lit(label).alias("label"),
-                                                      (shared / len(words)).alias("score"))))
-    return F.filter(F.array(*hits), lambda h: h.isNotNull())
+    for label, own, needed, window in indexed:
+        own_words = F.array(*map(F.lit, own))
+        # The fullest windows include one that begins with a template word.
+        starts = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(own_words, w), i)),
+                          lambda i: i.isNotNull())
+        shared = F.when(F.size(F.array_intersect(held, own_words)) >= needed, F.array_max(F.transform(
+            starts, lambda i: F.size(F.array_intersect(F.slice(words, i + 1, window), own_words)))))
+        hits.append(F.transform(F.filter(F.array(shared), lambda n: n >= needed), lambda n: F.struct(
+            F.lit(label).alias("label"), (n / len(own)).alias("score"))))
+    return F.flatten(F.array(*hits))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = None,
@@ -111,22 +115,22 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] |
     # Places of a phrase: its words joined by any gaps, as whole words.
     pattern = lambda p: rf"(?i)(?<!{_WORD})(?={(_GAP + '+').join(p.split())}(?!{_WORD}))"
     possible = F.col("text").rlike("|".join(f"(?:{pattern(p)})" for p in phrases))
-    first_words = sorted({w for _, words, needed in indexed for w in words[: len(words) - needed + 1]})
+    first_words = sorted({w for _, words, needed, _ in indexed for w in words[: len(words) - needed + 1]})
+    template_words = F.array(*map(F.lit, sorted({w for _, words, *_ in indexed for w in words})))
     any_first_word = F.col("text").rlike(rf"(?i)(?<!{_WORD})(?:{'|'.join(first_words)})(?!{_WORD})")
     none = F.array().cast("array<string>")
     found = base.withColumns({
         "n_words": F.regexp_count("text", F.lit(_WORD + "+")).cast("long"),
-        "words": F.when(possible, _words(F.col("text"))).otherwise(none),
-        "lines": F.when(any_first_word, F.transform(
-            F.split("text", "\n"), lambda x: F.array_distinct(_words(x)))).otherwise(F.array(none)),
+        "words": F.when(possible | any_first_word, _words(F.col("text"))).otherwise(none),
     })
+    found = found.withColumn("held", F.array_intersect("words", template_words))
     starts = lambda p: F.filter(
         F.transform("words", lambda w, i: F.when((w == p.split()[0]) & (F.array_join(
             F.slice("words", i + 1, len(p.split())), " ") == p), i)), lambda i: i.isNotNull())
     labelled = lambda p, label: F.transform(
         starts(p), lambda i: F.struct(i.cast("long").alias("i"), F.lit(label).alias("label")))
     found = found.withColumn("places", F.flatten(F.array(*[labelled(*item) for item in phrases.items()])))
-    found = found.withColumn("hits", _template_hits(F.col("lines"), indexed))
+    found = found.withColumn("hits", _template_hits(F.col("words"), F.col("held"), indexed))
     joined = lambda a: F.array_join(F.array_sort(F.array_distinct(a)), ",")
     return found.select(
         "row", "n_words", F.size("places").cast("long").alias("n_base"),
