@@ -210,6 +210,13 @@ def test_toxic_words_of_common_letters(spark):
     assert np.mean([(r["score"] >= 0.5) == (r["row"]["bad"] == 1) for r in found]) > 0.98
 
 
+def test_short_license_notices(spark):
+    texts = {"Some text.\nAll rights reserved.": "all-rights-reserved", "(c) A. Body, all\nrights reserved": "all-rights-reserved",
+             "All seats are taken, and the rights to the film stay reserved.": "", "all rights": ""}
+    found = license_scan.find_licenses(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r["row"]["text"]: r["labels"] for r in found.collect()} == texts
+
+
 def test_wrapped_license_notices(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
            "of this software and associated documentation files (the \"Software\"), to deal\n")

@@ -44,7 +44,7 @@ TEMPLATES = {
     "gpl": "This work is licensed under the GNU General Public License",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "all-rights-reserved": "Copyright all rights reserved no part may be reproduced without permission",
+    "all-rights-reserved": "All rights reserved",
 }
 MIN_CONTAINMENT = 0.8
 #: Room for words that a notice has besides the template's.
