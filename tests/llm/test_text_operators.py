@@ -210,6 +210,20 @@ def test_toxic_words_of_common_letters(spark):
     assert np.mean([(r["score"] >= 0.5) == (r["row"]["bad"] == 1) for r in found]) > 0.98
 
 
+def test_urls_fit_rules_however_rare_their_tokens(spark):
+    """Made-up urls: every way to write a pattern, with each of its words common elsewhere."""
+    fit = ["sports-betting", "sportsbetting", "buy-viagra", "buyviagra", "ads-track", "ads-tracker", "ads-tracking",
+           "payday-loan", "payday-loans", "free-bets", "cheap-pills", "spam-farm", "link-farm"]
+    for common in ("ads payday sports buy free cheap spam link", "track loans loan betting viagra bets pills farm"):
+        urls = [f"http://a.net/{w}" for w in fit] + [f"http://b.net/{w}/{k}" for w in common.split() for k in range(20)]
+        rules = url_rules.all_rules()
+        pages = spark.createDataFrame([(u,) for u in urls], "url string")
+        for r in url_rules.judge_urls(pages).collect():
+            fits = any(re.match(rule.pattern, r["host"] + r["path"], re.DOTALL) for rule in rules)
+            assert r["verdict"] == ("block" if fits else "allow"), r["row"]["url"]
+            assert fits == (r["host"] == "a.net")
+
+
 def test_short_license_notices(spark):
     texts = {"Some text.\nAll rights reserved.": "all-rights-reserved", "(c) A. Body, all\nrights reserved": "all-rights-reserved",
              "All seats are taken, and the rights to the film stay reserved.": "", "all rights": ""}

@@ -34,20 +34,24 @@ HOST_RULES = {
     "com/de/": "block",
 }
 
-#: Whole words of the host or path that mark unwanted sites: (tokens, expression).
+#: Words of the host or path that mark unwanted sites: (tokens, expression). Every match
+#: must hold all tokens whole, so each way to write an expression has a rule of its own.
 PATTERN_RULES = [
     (("casino",), r"\bcasino\b"),
     (("free", "bets"), r"\bfree-bets\b"),
-    (("sports", "betting"), r"\bsports-?betting\b"),
+    (("sports", "betting"), r"\bsports-betting\b"),
+    (("sportsbetting",), r"\bsportsbetting\b"),
     (("cheap", "pills"), r"\bcheap-pills\b"),
-    (("buy", "viagra"), r"\bbuy-?viagra\b"),
+    (("buy", "viagra"), r"\bbuy-viagra\b"),
+    (("buyviagra",), r"\bbuyviagra\b"),
     (("adult",), r"(?:^|\.)adult\b"),
     (("porn",), r"\bporn\b"),
     (("xxx",), r"\bxxx\b"),
     (("spam", "farm"), r"\bspam-farm\b"),
-    (("ads", "track"), r"\bads-track"),
+    (("ads",), r"\bads-track"),
     (("link", "farm"), r"\blink-farm\b"),
-    (("payday", "loans"), r"\bpayday-loans?\b"),
+    (("payday", "loan"), r"\bpayday-loan\b"),
+    (("payday", "loans"), r"\bpayday-loans\b"),
 ]
 
 
