@@ -239,3 +239,16 @@ def test_wrapped_license_notices(spark):
     apart = " other words here".join(mit.split())
     found = license_scan.find_licenses(spark.createDataFrame([(mit,), (bsd,), (mit + bsd,), (apart,)], "text string"))
     assert [r["labels"] for r in found.collect()] == ["mit", "bsd", "bsd,mit", ""]
+
+
+@needs_vocabulary
+def test_packing_spreads_small_sources(spark):
+    """Made-up texts of 80 sources, each stored in one run."""
+    rows = [(100 * s + k, " ".join(words(100 * s + k, 60)), f"source {s:02}") for s in range(80) for k in range(20)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(3)
+    found = packing.pack(texts, default_tokenizer_path()).toPandas()
+    assert found["length"].sum() == found.groupby("doc_id")["doc_tokens"].first().sum()
+    half = found["sequence_id"] < found["sequence_id"].max() / 2
+    tokens = found["length"].groupby(found["doc_id"] // 100).sum()
+    share = found["length"][half].groupby(found["doc_id"] // 100).sum().reindex(tokens.index, fill_value=0) / tokens
+    assert share.between(0.4, 0.6).all()

@@ -32,7 +32,8 @@ from tracelens.session import new_work_dir
 from tracelens.tables import table_path
 
 WINDOW_TOKENS = 2048
-#: Sources with a queue of their own, by size; all others share one more queue.
+#: Sources with a queue of their own, by size; all others share one more queue, each
+#: spread evenly over it.
 MAX_QUEUES = 63
 
 
@@ -53,26 +54,48 @@ def served(tokens: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.nd
 
 
 def _encode_queues(docs: DataFrame, queues: dict[str, int], tokenizer: str, end_id: int) -> DataFrame:
-    """(part, queue, doc_id, start, n, ids): packed ids of each document, and where they
-    begin among the ids of its queue in its partition."""
+    """(part, queue, source, doc_id, start, n, ids): packed ids of each document, and where
+    they begin among the ids of its source in its partition."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, codes = TaskContext.get().partitionId(), encoder(tokenizer)
-        end, before = np.array([end_id], codes.dtype).tobytes(), np.zeros(len(queues) + 1, np.int64)
+        end, before = np.array([end_id], codes.dtype).tobytes(), {}
         for batch in batches:
             ids = [codes.packed(t) + end for t in batch["text"]]
             size = np.array([len(i) // codes.dtype.itemsize for i in ids], np.int64)
             queue = np.array([queues.get(s, len(queues)) for s in batch["source"]], np.int64)
             start = np.zeros(len(ids), np.int64)
-            for q in np.unique(queue):
-                mine = queue == q
-                start[mine] = before[q] + np.cumsum(size[mine]) - size[mine]
-                before[q] += size[mine].sum()
-            yield pd.DataFrame({"part": part, "queue": queue, "doc_id": batch["doc_id"].astype("Int64"),
+            for source, mine in batch.groupby("source").indices.items():
+                start[mine] = before.get(source, 0) + np.cumsum(size[mine]) - size[mine]
+                before[source] = before.get(source, 0) + size[mine].sum()
+            yield pd.DataFrame({"part": part, "queue": queue, "source": batch["source"], "doc_id": batch["doc_id"].astype("Int64"),
                                 "start": start, "n": size, "ids": ids})
 
     # Large texts come in small batches, as a batch and its ids are in memory together.
-    return docs.mapInPandas(encode, "part int, queue int, doc_id long, start long, n long, ids binary")
+    return docs.mapInPandas(encode, "part int, queue int, source string, doc_id long, start long, n long, ids binary")
+
+
+def _spread_sources(shared: DataFrame) -> DataFrame:
+    """The documents of a shared queue in the order of their relative place in their own
+    source, so that any stretch of the queue holds each source's share."""
+    sums = shared.groupBy("source", "part").agg(F.sum("n").alias("tokens"))
+    of_source = Window.partitionBy("source")
+    before = of_source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("source", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"),
+                       F.sum("tokens").over(of_source).alias("total"))
+    # Each source begins at its own point, else all sources of one document would meet.
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    placed = shared.join(sums, ["source", "part"]).withColumn(
+        "place", (F.col("start") + F.col("base") + shift * F.col("n")) / F.col("total"))
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = before + batch["n"].cumsum()
+            yield batch.assign(part=part, start=ends - batch["n"])
+            before += int(batch["n"].sum())
+
+    return placed.orderBy("place", "source").select(*shared.columns).mapInPandas(number, shared.schema)
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, weights: dict[str, float] | None = None,
@@ -95,6 +118,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, weights: dict[str, fl
 
     _encode_queues(docs, queues, tokenizer, end_id).write.parquet(f"{folder}/ids")
     encoded = spark.read.parquet(f"{folder}/ids")
+    shared = encoded.where(F.col("queue") == len(queues))
+    if not shared.isEmpty():
+        _spread_sources(shared).write.parquet(f"{folder}/shared")
+        encoded = encoded.where(F.col("queue") < len(queues)).unionByName(spark.read.parquet(f"{folder}/shared"))
+    encoded = encoded.drop("source")
     sums = encoded.groupBy("queue", "part").agg(F.sum("n").alias("tokens"))
     before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sums.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0))).write.parquet(f"{folder}/bases")
