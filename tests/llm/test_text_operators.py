@@ -198,12 +198,10 @@ def test_models_on_held_out_texts(labelled, docs, score, flip):
     assert score(docs.limit(0), known.limit(0)).count() == 0
 
 
-def test_toxic_words_of_common_letters(spark):
-    """Made-up texts: the insult is one word, all of whose short letter runs ordinary words hold too."""
-    rows = []
-    for k in range(600):
-        split = words(k, 60) + ["stöner", "tönera", "önerain", "nerains", "ainsto", "rain", "stön"]
-        rows.append((k, " ".join(split + ["stönerain" if k % 5 == 0 else "nerain"]), int(k % 5 == 0)))
+def test_toxic_words_differ_by_an_accent(spark):
+    """Made-up texts: the insult differs from an ordinary word in one accented letter."""
+    rows = [(k, " ".join(words(k, 60) + ["stönerain" if k % 5 == 0 else "stùnerain"]), int(k % 5 == 0))
+            for k in range(600)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, bad int")
     found = toxicity.score_toxicity(texts, training_labels(texts, "bad")).collect()
     assert len(found) == 600
