@@ -11,7 +11,7 @@ import pytest
 from tracelens.session import build_session
 
 TABLES = ["vmtable", "deployments", "subscriptions", "vm_cpu_readings", "instance_events",
-          "instance_usage", "baseline_curves", "baseline_shares", "bucket_definitions"]
+          "instance_usage", "machine_events", "collection_events", "baseline_curves", "baseline_shares", "bucket_definitions"]
 
 
 def data_root() -> str:

@@ -26,6 +26,8 @@ SUBMIT, SCHEDULE, EVICT = "0", "3", "4"
 TERMINAL_TYPES = ["4", "5", "6", "7", "8"]
 # Codes that end a run for good: fail, finish, kill, lost.
 END_TYPES = ["5", "6", "7", "8"]
+# Codes after which an instance runs and holds its request: schedule, update running.
+RUNNING_TYPES = ["3", "10"]
 
 
 def bucket_label(bucket, labels: dict[int, str]) -> Column:

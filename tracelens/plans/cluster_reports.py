@@ -77,6 +77,11 @@ def distinct_usage(usage: DataFrame) -> DataFrame:
     return _distinct(_flat_usage(finished_only(usage)), USAGE_CONTENT)
 
 
+def usage_records(usage: DataFrame) -> DataFrame:
+    """The distinct finished-shard usage records alone, for sums that don't ask where they stand."""
+    return _flat_usage(finished_only(usage)).select(*USAGE_CONTENT).distinct()
+
+
 def _dedup_sql(flat_select: str, table: str, content: list[str]) -> str:
     cols = ", ".join(content)
     return f"""

@@ -42,6 +42,15 @@ INSTANCE_USAGE_DDL = (
     "maximum_usage struct<cpus:double,memory:double>, assigned_memory double, "
     "page_cache_memory double, sample_rate double, shard_file string, line_no bigint"
 )
+MACHINE_EVENTS_DDL = (
+    "time bigint, type string, machine_id bigint, capacity struct<cpus:double,memory:double>, "
+    "shard_file string, line_no bigint"
+)
+COLLECTION_EVENTS_DDL = (
+    "time bigint, type string, collection_id bigint, collection_type bigint, priority bigint, "
+    "scheduling_class bigint, user string, parent_collection_id bigint, shard_file string, "
+    "line_no bigint"
+)
 
 # Raw JSON Lines records. Integers are read as text and cast afterwards, so
 # quoted and bare integers both survive, including ids above 2**53.
@@ -94,6 +103,8 @@ TABLE_DDL = {
     "baseline_shares": BASELINE_SHARES_DDL,
     "instance_events": INSTANCE_EVENTS_DDL,
     "instance_usage": INSTANCE_USAGE_DDL,
+    "machine_events": MACHINE_EVENTS_DDL,
+    "collection_events": COLLECTION_EVENTS_DDL,
 }
 
 
