@@ -15,8 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids a worker keeps (about 250 MB); others are encoded each time.
-KEPT_WORDS = 1_200_000
+#: Words whose ids a worker keeps (about 60 MB); others are encoded each time.
+KEPT_WORDS = 300_000
 
 _TWO_SPACES = re.compile(r"\s\s")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
