@@ -259,10 +259,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The input rows without all but one document of each group; rows without an id stay."""
+    """The input rows without all but one document of each group; a row repeated under one id
+    is kept once, and rows without an id stay."""
     groups = near_duplicate_groups(docs)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
+    repeated = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():  # the usual case, for which no text is moved
+        return kept
+    same = kept["doc_id"] == repeated["doc_id"]
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def run_jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:
