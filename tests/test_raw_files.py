@@ -3,9 +3,15 @@
 import gzip
 import os
 
-from tracelens.plans import vm_reports, vm_usage
+import pandas
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tracelens.plans import loaders, vm_reports, vm_usage
 from tracelens.plans.approx import approx_distinct_counts
+from tracelens.schemas import VMTABLE_COLUMNS
 from tracelens.sources import shards, vm_files
+from tracelens.streaming import ingest
 
 
 def _write_shard(folder, number, text):
@@ -52,3 +58,56 @@ def test_empty_ids_are_counted(spark):
                                 "vmid string, subscriptionid string, deploymentid string, vmcategory string")
     total = next(r for r in approx_distinct_counts(vms).collect() if "ALL" in tuple(r))
     assert (total["vms"], total["subscriptions"], total["deployments"]) == (2, 1, 1)
+
+
+def _event(number):
+    return f'{{"time": "{number}", "type": "0", "collection_id": {number}, "instance_index": "0"}}\n'
+
+
+def test_shards_are_scanned_once_with_their_lines(spark, tmp_path):
+    for number in range(3):
+        _write_shard(tmp_path, number, "".join(_event(10 * number + k) for k in range(4)))
+    found = shards.scan_shards(spark, str(tmp_path), shards.EVENTS)
+    assert sorted((r["shard"], r["line_no"], r["collection_id"]) for r in found.collect()) == [
+        (n, k, 10 * n + k) for n in range(3) for k in range(4)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan json") == 3 and "Exchange" not in plan and "Join" not in plan
+
+
+def test_ingest_resumes_after_a_failed_batch(spark, tmp_path, monkeypatch):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "table", "checkpoint"))
+    os.mkdir(landing)
+    run = lambda: sorted((r["shard_file"], r["line_no"], r["time"]) for r in ingest.ingest_shards(
+        spark, landing, shards.EVENTS, out, checkpoint, max_files_per_trigger=1).collect())
+    assert run() == []
+    for number in range(3):
+        _write_shard(landing, number, _event(number) * 2)
+    (tmp_path / "landing" / (shards.shard_name(shards.EVENTS, 7) + ".part")).write_bytes(b"unfinished")
+    expected = lambda n: [(shards.shard_name(shards.EVENTS, k), line, k) for k in range(n) for line in range(2)]
+
+    read, calls = ingest.read_landed, []
+
+    def stop_in_second_batch(batch, table):
+        calls.append(table)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return read(batch, table)
+
+    monkeypatch.setattr(ingest, "read_landed", stop_in_second_batch)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(ingest, "read_landed", read)
+    assert run() == expected(3)
+    _write_shard(landing, 3, _event(3) * 2)
+    assert run() == expected(4) == run()
+
+
+def test_preview_reads_no_more_files_than_it_needs(spark, tmp_path):
+    row = lambda k: (f"vm{k}", "s", "d", k, k + 300, 1.0, 1.0, float("nan"), "Unknown", "2", "2")
+    columns = VMTABLE_COLUMNS
+    for name, rows in [("a", [0, 1]), ("b", [2, 3, 4, 5]), ("c", [6])]:
+        pandas.DataFrame([row(k) for k in rows], columns=columns).to_parquet(tmp_path / f"{name}.parquet")
+    found = loaders.vm_table_preview(spark, str(tmp_path), 5)
+    assert [(r["position"], r["vmid"], r["p95maxcpu"]) for r in found.orderBy("position").collect()] == [
+        (k, f"vm{k}", None) for k in range(5)]
+    assert len(found.inputFiles()) == 2

@@ -9,23 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.schemas import EVENTS_FLAT_COLUMNS, USAGE_FLAT_COLUMNS
 from tracelens.sources import shards
 from tracelens.sources.sinks import write_csv
 
 SAMPLE_ROWS = 10_000
 
 
-def _columns(table: str) -> list[str]:
-    return EVENTS_FLAT_COLUMNS if table == shards.EVENTS else USAGE_FLAT_COLUMNS
-
-
 def sample_job(spark: SparkSession, folder: str, table: str, out_path: str | None = None,
                n: int = SAMPLE_ROWS, shard: int = 0) -> DataFrame:
     """Flat CSV sample of the first ``n`` records of one finished shard."""
     df = shards.sample_shard(spark, folder, table, n, shard)
     if out_path:
-        write_csv(df, out_path, _columns(table))
+        write_csv(df, out_path, shards.FLAT_COLUMNS[table])
     return df
 
 
@@ -34,7 +29,7 @@ def flatten_job(spark: SparkSession, folder: str, table: str,
     """Every row of every finished shard, flattened, written as CSV."""
     df = shards.flatten_all(spark, folder, table)
     if out_path:
-        write_csv(df, out_path, _columns(table))
+        write_csv(df, out_path, shards.FLAT_COLUMNS[table])
     return df
 
 

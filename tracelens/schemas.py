@@ -78,6 +78,22 @@ USAGE_RAW = T.StructType([
     T.StructField("page_cache_memory", T.DoubleType()),
     T.StructField("sample_rate", T.DoubleType()),
 ])
+MACHINE_EVENTS_RAW = T.StructType([
+    T.StructField("time", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("machine_id", T.StringType()),
+    T.StructField("capacity", RESOURCE),
+])
+COLLECTION_EVENTS_RAW = T.StructType([
+    T.StructField("time", T.StringType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("collection_id", T.StringType()),
+    T.StructField("collection_type", T.StringType()),
+    T.StructField("priority", T.StringType()),
+    T.StructField("scheduling_class", T.StringType()),
+    T.StructField("user", T.StringType()),
+    T.StructField("parent_collection_id", T.StringType()),
+])
 
 # Flat outputs, in their fixed column order.
 EVENTS_FLAT_COLUMNS = [
@@ -90,6 +106,8 @@ USAGE_FLAT_COLUMNS = [
     "average_cpu", "average_memory", "maximum_cpu", "maximum_memory",
     "assigned_memory", "page_cache_memory", "sample_rate",
 ]
+MACHINE_EVENTS_FLAT_COLUMNS = ["time", "type", "machine_id", "capacity_cpus", "capacity_memory"]
+COLLECTION_EVENTS_FLAT_COLUMNS = [f.name for f in COLLECTION_EVENTS_RAW.fields]
 
 VMTABLE_COLUMNS = [f.split()[0] for f in VMTABLE_DDL.split(", ")]
 

@@ -6,27 +6,39 @@ end in ``.part`` and are never read. Records are nested; integer fields are
 read as text and cast, so quoted and bare integers both work, including ids too
 large for a double. Malformed lines fail the read.
 
-JSON has no row-position column, so a record's 0-based line number is rebuilt
-from the scan: rows of one file split arrive in file order within one task,
-and ``monotonically_increasing_id`` right after the scan numbers them. Lines of
-earlier splits of the same file are added as an offset from a per-split count
-table (one row per split, so it is small).
+JSON has no row-position column. A gzip file can't be split, so each shard is
+scanned on its own, by one task, and a record's 0-based line number is its place
+in that task. Shards are read once and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.schemas import (
-    EVENTS_FLAT_COLUMNS, EVENTS_RAW, USAGE_FLAT_COLUMNS, USAGE_RAW,
+    COLLECTION_EVENTS_FLAT_COLUMNS, COLLECTION_EVENTS_RAW, EVENTS_FLAT_COLUMNS, EVENTS_RAW,
+    MACHINE_EVENTS_FLAT_COLUMNS, MACHINE_EVENTS_RAW, USAGE_FLAT_COLUMNS, USAGE_RAW,
 )
 
 EVENTS, USAGE = "instance_events", "instance_usage"
-RAW_SCHEMA = {EVENTS: EVENTS_RAW, USAGE: USAGE_RAW}
+MACHINES, COLLECTIONS = "machine_events", "collection_events"
+RAW_SCHEMA = {EVENTS: EVENTS_RAW, USAGE: USAGE_RAW, MACHINES: MACHINE_EVENTS_RAW, COLLECTIONS: COLLECTION_EVENTS_RAW}
+FLAT_COLUMNS = {EVENTS: EVENTS_FLAT_COLUMNS, USAGE: USAGE_FLAT_COLUMNS, MACHINES: MACHINE_EVENTS_FLAT_COLUMNS,
+                COLLECTIONS: COLLECTION_EVENTS_FLAT_COLUMNS}
+#: Text columns of the raw records that stay text; all others hold integers.
+TEXTS = ["type", "user"]
+#: Flat columns that are a field of an object.
+LIFTED = {
+    "resource_request_cpus": "resource_request.cpus", "resource_request_memory": "resource_request.memory",
+    "average_cpu": "average_usage.cpus", "average_memory": "average_usage.memory",
+    "maximum_cpu": "maximum_usage.cpus", "maximum_memory": "maximum_usage.memory",
+    "capacity_cpus": "capacity.cpus", "capacity_memory": "capacity.memory",
+}
 SHARD_DIGITS = 12
 
 
@@ -48,91 +60,36 @@ def shard_number(file_col: Column) -> Column:
     return F.regexp_extract(file_col, rf"-([0-9]{{{SHARD_DIGITS}}})\.json\.gz", 1).cast("bigint")
 
 
-def _bigint(c: str) -> Column:
-    return F.col(c).cast("bigint")
-
-
 def cast_raw(raw: DataFrame, table: str) -> DataFrame:
     """Typed nested records: integer text cast to bigint, the rest unchanged."""
-    if table == EVENTS:
-        ints = ["time", "collection_id", "instance_index", "machine_id", "priority",
-                "alloc_collection_id", "alloc_instance_index", "scheduling_class"]
-        keep = ["type", "resource_request"]
-    else:
-        ints = ["start_time", "end_time", "collection_id", "instance_index", "machine_id"]
-        keep = ["average_usage", "maximum_usage", "assigned_memory", "page_cache_memory",
-                "sample_rate"]
-    extra = [c for c in raw.columns if c not in ints + keep]
-    order = [f.name for f in RAW_SCHEMA[table].fields]
-    cols = {c: _bigint(c).alias(c) for c in ints}
-    cols.update({c: F.col(c) for c in keep})
-    return raw.select(*[cols[c] for c in order], *extra)
-
-
-def read_json_shards(spark: SparkSession, paths: str | list[str], table: str,
-                     strict: bool = True) -> DataFrame:
-    """Raw records of the finished shards under ``paths`` (folders or files),
-    with ``shard_file`` (the file name) and ``line_no`` (0-based line)."""
-    reader = (spark.read.schema(RAW_SCHEMA[table])
-              .option("mode", "FAILFAST" if strict else "PERMISSIVE")
-              .option("pathGlobFilter", f"{table}-*.json.gz"))
-    raw = reader.json(paths)
-    return with_line_numbers(raw, table)
-
-
-def with_line_numbers(raw: DataFrame, table: str) -> DataFrame:
-    """Add ``shard_file`` and ``line_no`` to a fresh scan of shard files, and
-    keep finished shards only. A scan that already carries ``shard_file`` and
-    ``_block`` (a file stream's micro-batch) is numbered the same way."""
-    record_cols = [c for c in raw.columns if c not in ("shard_file", "_block")]
-    if "shard_file" in raw.columns and "_block" in raw.columns:
-        scanned = raw.select("*", F.monotonically_increasing_id().alias("_id"))
-    else:
-        scanned = raw.select(
-            "*",
-            F.col("_metadata.file_name").alias("shard_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
-    blocks = scanned.groupBy("shard_file", "_block").agg(
-        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy("shard_file").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    blocks = blocks.select("shard_file", "_block", "_first_id",
-                           F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = scanned.join(blocks, on=["shard_file", "_block"], how="inner")
-    out = numbered.select(
-        *record_cols, "shard_file",
-        (F.col("_offset") + F.col("_id") - F.col("_first_id")).alias("line_no"))
-    return cast_raw(out.filter(is_finished(F.col("shard_file"), table)), table)
-
-
-def flatten_events(df: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
-    """The ten flat event columns, request fields lifted out of their object;
-    a null object or field gives null."""
-    cols = []
-    for c in EVENTS_FLAT_COLUMNS:
-        if c == "resource_request_cpus":
-            cols.append(F.col("resource_request.cpus").alias(c))
-        elif c == "resource_request_memory":
-            cols.append(F.col("resource_request.memory").alias(c))
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols, *keep)
-
-
-def flatten_usage(df: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
-    """The twelve flat usage columns; ``cpus`` fields become ``*_cpu``."""
-    lifted = {
-        "average_cpu": "average_usage.cpus", "average_memory": "average_usage.memory",
-        "maximum_cpu": "maximum_usage.cpus", "maximum_memory": "maximum_usage.memory",
-    }
-    cols = [F.col(lifted[c]).alias(c) if c in lifted else F.col(c) for c in USAGE_FLAT_COLUMNS]
-    return df.select(*cols, *keep)
+    fields = RAW_SCHEMA[table].fields
+    is_integer = lambda f: f.dataType.typeName() == "string" and f.name not in TEXTS
+    extra = [c for c in raw.columns if c not in {f.name for f in fields}]
+    return raw.select(*[F.col(f.name).cast("bigint").alias(f.name) if is_integer(f) else F.col(f.name)
+                        for f in fields], *extra)
+
+
+def _raw_reader(spark: SparkSession, table: str):
+    return spark.read.schema(RAW_SCHEMA[table]).option("mode", "FAILFAST")
+
+
+def read_shards(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
+    """Typed records of the shard files ``paths``, with ``shard_file`` (the file's name) and
+    ``line_no`` (0-based). Each file is a scan of its own: give up to a few hundred at once."""
+    # The lower 33 bits of Spark's row id count the rows of a task.
+    line = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    each = [_raw_reader(spark, table).json(path).select(
+        "*", F.lit(os.path.basename(path)).alias("shard_file"), line.alias("line_no")) for path in paths]
+    if not each:
+        each = [spark.createDataFrame([], RAW_SCHEMA[table]).select(
+            "*", F.lit(None).cast("string").alias("shard_file"), F.lit(None).cast("bigint").alias("line_no"))]
+    return cast_raw(reduce(DataFrame.union, each), table)
 
 
 def flatten(df: DataFrame, table: str, keep: list[str] | tuple = ()) -> DataFrame:
-    return flatten_events(df, keep) if table == EVENTS else flatten_usage(df, keep)
+    """The table's flat columns in their fixed order, fields lifted out of their objects; a null
+    object or field gives null."""
+    return df.select(*[F.col(LIFTED.get(c, c)).alias(c) for c in FLAT_COLUMNS[table]], *keep)
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -156,16 +113,8 @@ def scan_shards(spark: SparkSession, folder: str, table: str, max_shards: int =
     """Flat rows of shards ``0..k-1`` with ``shard`` and ``line_no``, stopping
     at the first missing shard number."""
     k = present_prefix(spark, folder, table, max_shards)
-    paths = [os.path.join(folder, shard_name(table, i)) for i in range(k)]
-    if not paths:
-        empty = spark.createDataFrame([], RAW_SCHEMA[table])
-        rows = cast_raw(empty, table).select(
-            "*", F.lit(None).cast("string").alias("shard_file"),
-            F.lit(None).cast("bigint").alias("line_no"))
-    else:
-        rows = read_json_shards(spark, paths, table)
-    rows = rows.withColumn("shard", shard_number(F.col("shard_file")))
-    return flatten(rows, table, keep=["shard", "line_no"])
+    rows = read_shards(spark, [os.path.join(folder, shard_name(table, i)) for i in range(k)], table)
+    return flatten(rows.withColumn("shard", shard_number(F.col("shard_file"))), table, keep=["shard", "line_no"])
 
 
 def sample_shard(spark: SparkSession, folder: str, table: str, n: int = 10_000,
@@ -173,15 +122,14 @@ def sample_shard(spark: SparkSession, folder: str, table: str, n: int = 10_000,
     """Flat rows of the first ``n`` lines of one finished shard, in file order."""
     # One compressed file is one task, so a limit takes its first lines and reads no further.
     path = os.path.join(folder, shard_name(table, shard))
-    raw = spark.read.schema(RAW_SCHEMA[table]).option("mode", "FAILFAST").json(path)
+    raw = _raw_reader(spark, table).json(path)
     return flatten(cast_raw(raw.limit(n), table), table)
 
 
 def flatten_all(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Flat rows of every finished shard under ``folder``; the scan runs in
     parallel across shards and needs no shuffle."""
-    reader = (spark.read.schema(RAW_SCHEMA[table]).option("mode", "FAILFAST")
-              .option("pathGlobFilter", f"{table}-*.json.gz"))
+    reader = _raw_reader(spark, table).option("pathGlobFilter", f"{table}-*.json.gz")
     raw = reader.json(folder).withColumn("_file", F.col("_metadata.file_name"))
     raw = cast_raw(raw.filter(is_finished(F.col("_file"), table)), table)
     return flatten(raw, table)

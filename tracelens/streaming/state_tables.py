@@ -22,7 +22,7 @@ from tracelens.functions.columns import nan_to_null
 from tracelens.plans.cluster_reports import EVENT_CONTENT, USAGE_CONTENT, _flat_events, _flat_usage
 from tracelens.schemas import CPU_READINGS_DDL
 from tracelens.sources import shards
-from tracelens.streaming.ingest import MAX_FILE_AGE, numbered_batch, shard_stream
+from tracelens.streaming.ingest import MAX_FILE_AGE, landed_shards, read_landed, shard_stream
 from tracelens.streaming.upsert import read_current, upsert
 
 INSTANCE = ["collection_id", "instance_index"]
@@ -43,7 +43,7 @@ def _upserting(spark, path, keys, schema):
 def _typed_stream(spark: SparkSession, landing: str, table: str,
                   max_files_per_trigger: int | None) -> DataFrame:
     raw = shard_stream(spark, landing, table, max_files_per_trigger)
-    typed = shards.cast_raw(raw.drop("_block"), table)
+    typed = shards.cast_raw(raw, table)
     return typed.filter(shards.is_finished(F.col("shard_file"), table))
 
 
@@ -62,7 +62,7 @@ def instance_state_stream(spark: SparkSession, landing: str, work: str,
     latest_path, count_path = f"{work}/latest", f"{work}/event_counts"
 
     def merge_latest(batch: DataFrame, batch_id: int) -> None:
-        rows = numbered_batch(batch, shards.EVENTS)
+        rows = read_landed(batch, shards.EVENTS)
         new = rows.groupBy(*INSTANCE).agg(F.max(F.struct(
             "time", "shard_file", "line_no", "type", "machine_id")).alias("latest"))
 
@@ -71,7 +71,7 @@ def instance_state_stream(spark: SparkSession, landing: str, work: str,
             return j.select(*INSTANCE, F.greatest("latest", "_new").alias("latest"))
         upsert(spark, latest_path, new, INSTANCE, LATEST_SCHEMA, batch_id, merge=merge)
 
-    _run(shard_stream(spark, landing, shards.EVENTS, max_files_per_trigger),
+    _run(landed_shards(spark, landing, shards.EVENTS, max_files_per_trigger),
          f"{work}/checkpoints/latest", merge_latest, mode="append")
 
     distinct = (_flat_events(_typed_stream(spark, landing, shards.EVENTS, max_files_per_trigger)
