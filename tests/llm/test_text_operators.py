@@ -239,6 +239,39 @@ def test_wrapped_license_notices(spark):
     assert [r["labels"] for r in found.collect()] == ["mit", "bsd", "bsd,mit", ""]
 
 
+def test_related_licenses_are_told_apart(spark):
+    terms = "is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published"
+    licensed = "This work is licensed under {} License."
+    texts = {
+        "This program " + terms.format("General Public License"): "gpl",
+        "This library " + terms.format("Lesser General Public License"): "lgpl",
+        "This program " + terms.format("Affero General Public License"): "agpl",
+        licensed.format("the GNU Lesser General Public"): "lgpl", licensed.format("the GNU General Public"): "gpl",
+        licensed.format("a Creative Commons Attribution 4.0 International"): "cc-by",
+        licensed.format("a Creative Commons Attribution-ShareAlike 4.0 International"): "cc-by-sa",
+        licensed.format("a Creative Commons Attribution-NonCommercial 4.0 International"): "cc-by-nc",
+        licensed.format("the Creative Commons Attribution Public"): ""}
+    found = license_scan.find_licenses(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r["row"]["text"]: r["labels"] for r in found.collect()} == texts
+
+
+def test_templates_match_brute_force(spark):
+    """Made-up texts from a few words, most of them the template's."""
+    rng = np.random.default_rng(13)
+    own = "one two three four five two six".split()
+    templates = [license_scan.Template("t", " ".join(own), "three", "bad")]
+    texts = [" ".join(rng.choice([*own, "x", "y", "bad"], rng.integers(0, 25), p=[0.12] * 7 + [0.06, 0.06, 0.04])) for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    labelled = 0
+    for r in license_scan.find_licenses(table, templates=templates).collect():
+        split = r["row"]["text"].split()
+        parts = [set(split[i: i + 9]) for i in range(len(split))]
+        most = max((len(p & set(own)) for p in parts if "three" in p and "bad" not in p), default=0)
+        assert (r["labels"], r["score"]) == (("t", most / 6) if most >= 5 else ("", 0.0)), r["row"]["text"]
+        labelled += most >= 5
+    assert 20 < labelled < 280
+
+
 @needs_vocabulary
 def test_packing_spreads_small_sources(spark):
     """Made-up texts of 80 sources, each stored in one run."""

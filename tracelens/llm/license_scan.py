@@ -4,12 +4,14 @@ Two searches share one pass over the words of each text:
 
 * phrases, found wherever their words stand consecutively;
 * templates, found by an exact set-similarity join: a text meets a template when a
-  window of it holds at least ``MIN_CONTAINMENT`` of the template's distinct words.
+  window of it holds at least ``MIN_CONTAINMENT`` of the template's distinct words, with
+  all those that tell its license from others and none that name another one.
   Windows are ``WINDOW`` times as long as the template and begin at every word, whatever
   the line breaks. All template words are put in one global order, rarest first. A text
   that meets a template must hold one of the template's first words in that order
-  (prefix filter), and enough of its words anywhere (length filter). Only windows of
-  text and template pairs that pass are compared.
+  (prefix filter), and enough of its words anywhere (length filter); a window can't begin
+  where too few of them are left (positional filter). Only windows of text and template
+  pairs that pass are compared.
 
 Everything is a DataFrame expression; the templates are few and given by the
 caller, and texts are never shuffled.
@@ -21,6 +23,7 @@ repeated rows each get their own result; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +36,41 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening sentences of common license notices, by label.
-TEMPLATES = {
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-           "software and associated documentation files",
-    "apache-2": "Licensed under the Apache License, Version 2.0 (the License); you may not use "
-                "this file except in compliance with the License",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are "
-           "permitted provided that the following conditions are met",
-    "gpl": "This work is licensed under the GNU General Public License",
-    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "all-rights-reserved": "All rights reserved",
-}
+
+class Template(NamedTuple):
+    """A license notice; a passage must hold all words of ``needs`` and none of ``without``."""
+
+    label: str
+    text: str
+    needs: str = ""
+    without: str = ""
+
+
+#: Opening sentences of common license notices.
+TEMPLATES = [
+    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                    "software and associated documentation files"),
+    Template("apache-2", "Licensed under the Apache License, Version 2.0 (the License); you may not use "
+                         "this file except in compliance with the License", "apache"),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
+                    "permitted provided that the following conditions are met"),
+    Template("gpl", "This work is licensed under the GNU General Public License", "gnu general", "lesser affero"),
+    Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms "
+                    "of the GNU General Public License", "gnu general", "lesser affero"),
+    Template("lgpl", "This work is licensed under the GNU Lesser General Public License", "gnu lesser"),
+    Template("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms "
+                     "of the GNU Lesser General Public License", "gnu lesser"),
+    Template("agpl", "This program is free software: you can redistribute it and/or modify it under the terms "
+                     "of the GNU Affero General Public License", "gnu affero"),
+    Template("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
+    Template("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+             "creative commons attribution", "sharealike noncommercial noderivatives noderivs"),
+    Template("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                         "License", "creative commons sharealike", "noncommercial"),
+    Template("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+                         "International License", "creative commons noncommercial"),
+    Template("all-rights-reserved", "All rights reserved"),
+]
 MIN_CONTAINMENT = 0.8
 #: Room for words that a notice has besides the template's.
 WINDOW = 1.25
@@ -66,42 +91,60 @@ def _word_list(text: str) -> list[str]:
     return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
 
 
-def template_prefixes(spark: SparkSession, texts: DataFrame, templates: dict[str, str],
-                      min_containment: float) -> list[tuple[str, list[str], int, int]]:
-    """(label, words rarest first, words needed, words in a window) for each template.
+class IndexedTemplate(NamedTuple):
+    """A template's distinct words, rarest first, how many a window must hold, and its length."""
+
+    template: Template
+    words: list[str]
+    needed: int
+    window: int
+
+
+def template_prefixes(texts: DataFrame, templates: list[Template], min_containment: float) -> list[IndexedTemplate]:
+    """The templates with their words in one global order.
 
     A word's frequency is the number of texts that hold it. Only template words
     are counted, so the counts are as small as the templates whatever the corpus.
     """
-    listed = {label: sorted(set(_word_list(t))) for label, t in templates.items()}
-    every = sorted({w for words in listed.values() for w in words})
+    every = sorted({w for t in templates for w in _word_list(t.text)})
     held = texts.select(F.explode(F.array_intersect(
         _words(F.col("text")), F.array(*map(F.lit, every)))).alias("word"))
     counts = {r["word"]: r["n"] for r in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
-    order = lambda w: (counts.get(w, 0), w)
-    return [(label, sorted(words, key=order), -int(-min_containment * len(words) // 1),
-             math.ceil(WINDOW * len(_word_list(templates[label]))))
-            for label, words in listed.items() if words]
+    found = []
+    for t in templates:
+        words = sorted(set(_word_list(t.text)), key=lambda w: (counts.get(w, 0), w))
+        if words:
+            found.append(IndexedTemplate(t, words, math.ceil(min_containment * len(words)),
+                                         math.ceil(WINDOW * len(_word_list(t.text)))))
+    return found
 
 
-def _template_hits(words: Column, held: Column, indexed: list[tuple[str, list[str], int, int]]) -> Column:
+def _template_hits(words: Column, held: Column, indexed: list[IndexedTemplate]) -> Column:
     """(label, containment) of every template that some window of ``words`` meets; ``held``
     has the distinct template words among them."""
+    listed = lambda names: F.array(*map(F.lit, names)).cast("array<string>")
     hits = []
-    for label, own, needed, window in indexed:
-        own_words = F.array(*map(F.lit, own))
+    for template, own, needed, window in indexed:
+        needs, without = (listed(text.split()) for text in (template.needs, template.without))
         # The fullest windows include one that begins with a template word.
-        starts = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(own_words, w), i)),
+        starts = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(listed(own), w), i)),
                           lambda i: i.isNotNull())
-        shared = F.when(F.size(F.array_intersect(held, own_words)) >= needed, F.array_max(F.transform(
-            starts, lambda i: F.size(F.array_intersect(F.slice(words, i + 1, window), own_words)))))
-        hits.append(F.transform(F.filter(F.array(shared), lambda n: n >= needed), lambda n: F.struct(
-            F.lit(label).alias("label"), (n / len(own)).alias("score"))))
+        # From the last few such places on, too few template words are left.
+        starts = F.slice(F.reverse(starts), needed, 1 << 30)
+
+        def shared(i: Column) -> Column:
+            part = F.slice(words, i + 1, window)
+            fits = (F.size(F.array_except(needs, part)) == 0) & ~F.arrays_overlap(without, part)
+            return F.when(fits, F.size(F.array_intersect(part, listed(own))))
+
+        most = F.when(F.size(F.array_intersect(held, listed(own))) >= needed, F.array_max(F.transform(starts, shared)))
+        hits.append(F.transform(F.filter(F.array(most), lambda n: n >= needed), lambda n: F.struct(
+            F.lit(template.label).alias("label"), (n / len(own)).alias("score"))))
     return F.flatten(F.array(*hits))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = None,
-                  templates: dict[str, str] | None = None,
+                  templates: list[Template] | None = None,
                   min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """One row per document: ``row`` (the input row), ``n_words``, ``n_base`` (places of
     phrases), ``first_word`` and ``last_word`` (smallest and largest start of a place,
@@ -109,14 +152,13 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] |
     (1 with a phrase, else the largest template containment found, else 0)."""
     phrases = {" ".join(_word_list(p)): label for p, label in (phrases or PHRASES).items()}
     base = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    indexed = template_prefixes(docs.sparkSession, base.select("text"), templates or TEMPLATES,
-                                min_containment)
+    indexed = template_prefixes(base.select("text"), templates or TEMPLATES, min_containment)
 
     # Places of a phrase: its words joined by any gaps, as whole words.
     pattern = lambda p: rf"(?i)(?<!{_WORD})(?={(_GAP + '+').join(p.split())}(?!{_WORD}))"
     possible = F.col("text").rlike("|".join(f"(?:{pattern(p)})" for p in phrases))
-    first_words = sorted({w for _, words, needed, _ in indexed for w in words[: len(words) - needed + 1]})
-    template_words = F.array(*map(F.lit, sorted({w for _, words, *_ in indexed for w in words})))
+    first_words = sorted({w for t in indexed for w in t.words[: len(t.words) - t.needed + 1]})
+    template_words = F.array(*map(F.lit, sorted({w for t in indexed for w in t.words})))
     any_first_word = F.col("text").rlike(rf"(?i)(?<!{_WORD})(?:{'|'.join(first_words)})(?!{_WORD})")
     none = F.array().cast("array<string>")
     found = base.withColumns({
