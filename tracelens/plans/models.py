@@ -36,7 +36,8 @@ def subscription_history(vms: DataFrame, value_cols: dict) -> DataFrame:
     """Per VM row (``_row`` id kept): sums of ``value_cols`` expressions over
     rows of the same subscription deleted strictly before the row's creation,
     plus ``prior_vms``, their number."""
-    rows = vms.withColumn("_row", F.monotonically_increasing_id())
+    # Written once: numbers made again after a shuffle could go to other rows.
+    rows = cut_lineage(vms.withColumn("_row", F.monotonically_increasing_id()))
     deleted = rows.filter(F.col("vmdeleted").isNotNull()).select(
         "subscriptionid", (F.col("vmdeleted") * 2 + 1).alias("_ord"),
         F.lit(None).cast("bigint").alias("_row"), F.lit(1).cast("bigint").alias("prior_vms"),
