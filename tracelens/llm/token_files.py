@@ -22,6 +22,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
@@ -33,22 +34,36 @@ from tracelens.session import new_work_dir
 from tracelens.tables import table_path
 
 NO_ID = np.iinfo(np.int64).min
+#: Words whose ids a worker keeps (about 250 MB). Documents arrive in the order of their ids, so words
+#: repeat less than in a stored file, and little else is in memory here.
+KEPT_WORDS = 1_200_000
+
+
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system's name. Without one it lies in the cluster's default file
+    system, which a Python worker doesn't know."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toUri().toString()
 
 
 def _file_system(uri: str):
-    """File system and path of a folder that all executors share."""
+    """File system and path of a qualified folder."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (fs.LocalFileSystem(), uri)
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), unquote(urlparse(uri).path)
+    return fs.FileSystem.from_uri(uri)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> DataFrame:
     """Encodes ``docs`` (doc_id, text) into ``folder`` and returns the manifest."""
+    target = _qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = _file_system(folder)
+        system, root = _file_system(target)
         system.create_dir(root, recursive=True)
-        encode, name = encoder(tokenizer), uuid.uuid4().hex
+        encode, name = encoder(tokenizer, KEPT_WORDS), uuid.uuid4().hex
         end = np.array([end_id], encode.dtype).tobytes()
         ids, sizes, low = [], [0], None
         with system.open_output_stream(f"{root}/{name}.bin") as out:
@@ -107,6 +122,7 @@ def _open_array(folder: str, name: str, dtype: str) -> np.ndarray:
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document from its shard's files."""
+    folder = _qualified(manifest.sparkSession, folder)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -15,7 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids a worker keeps (about 60 MB); others are encoded each time.
+#: Words whose ids a worker keeps, unless a job says otherwise (about 60 MB); others are
+#: encoded each time.
 KEPT_WORDS = 300_000
 
 _TWO_SPACES = re.compile(r"\s\s")
@@ -43,7 +44,7 @@ class TokenEncoder(dict):
     else as 32-bit ones (``dtype``).
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -52,7 +53,7 @@ class TokenEncoder(dict):
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(np.uint16 if self.code == "H" else np.uint32)
         self.characters = _byte_characters()
-        self.not_kept = 0
+        self.kept_words, self.not_kept = kept_words, 0
 
     def _encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,9 +65,9 @@ class TokenEncoder(dict):
         return array(self.code, [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
 
     def _keep(self, key: str, ids: bytes) -> bytes:
-        if len(self) < KEPT_WORDS:
+        if len(self) < self.kept_words:
             self[key] = ids
-        elif self.not_kept < KEPT_WORDS:
+        elif self.not_kept < self.kept_words:
             self.not_kept += 1
         else:  # the texts have changed: start afresh
             self.clear()
@@ -103,6 +104,6 @@ class TokenEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> TokenEncoder:
+def encoder(path: str, kept_words: int = KEPT_WORDS) -> TokenEncoder:
     """The worker's encoder, loaded once and kept between tasks."""
-    return TokenEncoder(path)
+    return TokenEncoder(path, kept_words)
