@@ -198,6 +198,15 @@ def test_models_on_held_out_texts(labelled, docs, score, flip):
     assert score(docs.limit(0), known.limit(0)).count() == 0
 
 
+def test_packed_places_round_trip():
+    rng = np.random.default_rng(5)
+    texts = [np.sort(rng.choice(300_000, n, replace=False)) for n in (1, 0, 7, 40_000, 0, 2)] + [np.array([0]), np.array([299_999])]
+    packed = toxicity.pack_places(np.concatenate(texts), np.array([len(t) for t in texts]))
+    places, held_by = toxicity.unpack_places(packed)
+    assert held_by.tolist() == [len(t) for t in texts] and (places == np.concatenate(texts)).all()
+    assert [len(a) for a in toxicity.unpack_places([])] == [0, 0]
+
+
 def test_toxic_words_differ_by_an_accent(spark):
     """Made-up texts: the insult differs from an ordinary word in one accented letter."""
     rows = [(k, " ".join(words(k, 60) + ["stönerain" if k % 5 == 0 else "stùnerain"]), int(k % 5 == 0))

@@ -61,6 +61,38 @@ def distinct_words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.n
     return list(number), np.array(held, np.int32), np.array(sizes, np.int64)
 
 
+def pack_places(places: np.ndarray, held_by: np.ndarray) -> list[bytes]:
+    """The rising ``places`` of each word, packed as the gaps between them, and ``held_by``
+    how many each word has. A gap takes seven bits to a byte; its last byte is below 128."""
+    gaps = np.diff(places, prepend=0)
+    ends = np.cumsum(held_by)
+    firsts = (ends - held_by)[held_by > 0]
+    gaps[firsts] = places[firsts]
+    size = 1 + sum((gaps >= 1 << bits).astype(np.int64) for bits in (7, 14, 21, 28))
+    at = np.cumsum(size) - size
+    packed = np.zeros(int(size.sum()), np.uint8)
+    for k in range(int(size.max(initial=0))):
+        has = size > k
+        packed[at[has] + k] = gaps[has] >> 7 * k & 127 | np.where(size[has] > k + 1, 128, 0)
+    data, cuts = packed.tobytes(), np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], ends])].tolist()
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def unpack_places(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What ``pack_places`` was given."""
+    data = np.frombuffer(b"".join(packed), np.uint8)
+    lasts = np.flatnonzero(data < 128)
+    at = np.concatenate([[0], lasts + 1])[:-1]
+    gaps = (data[at] & 127).astype(np.int64)
+    for k in range(1, int((lasts - at).max(initial=0)) + 1):
+        has = lasts - at >= k
+        gaps[has] += (data[at[has] + k] & 127).astype(np.int64) << 7 * k
+    ends = np.searchsorted(lasts, np.cumsum([len(p) for p in packed], dtype=np.int64))
+    held_by = np.diff(ends, prepend=0)
+    sums = np.concatenate([[0], np.cumsum(gaps)])
+    return sums[1:] - np.repeat(sums[ends - held_by], held_by), held_by
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, n0 to n3): texts of (text, label, half) that hold each word, by
     2 * label + half."""
@@ -109,11 +141,8 @@ def mean_weights(texts: DataFrame, weights: DataFrame) -> DataFrame:
         for k, batch in enumerate(batches):
             words, held, sizes = distinct_words(batch["text"].to_pylist())
             n, name = len(sizes), (TaskContext.get().partitionId() << 32) + k
-            width = np.uint16 if n <= 1 << 16 else np.uint32
-            order = np.argsort(held, kind="stable")
-            data = np.repeat(np.arange(n), sizes)[order].astype(width).tobytes()
-            ends = np.cumsum(np.bincount(held, minlength=len(words))) * np.dtype(width).itemsize
-            places = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+            places = np.repeat(np.arange(n), sizes)[np.argsort(held, kind="stable")]
+            places = pack_places(places, np.bincount(held, minlength=len(words)))
             rows = batch["row"]
             names = ["batch", "word", "texts", "size", "row"]
             yield pa.RecordBatch.from_arrays([
@@ -122,20 +151,19 @@ def mean_weights(texts: DataFrame, weights: DataFrame) -> DataFrame:
             # The rows travel along under names that no word has, as words hold no blanks.
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.full(n, name)), pa.array([f" {name} {i}" for i in range(n)], pa.string()),
-                pa.array([np.array([i], width).tobytes() for i in range(n)], pa.binary()), pa.array(sizes), rows], names)
+                pa.array(pack_places(np.arange(n), np.ones(n, np.int64)), pa.binary()), pa.array(sizes), rows], names)
 
     def gather(batch: pa.Table) -> pa.Table:
         is_row = pc.is_valid(batch["size"])
         rows, words = batch.filter(is_row), batch.filter(pc.invert(is_row))
-        width = np.uint16 if len(rows) <= 1 << 16 else np.uint32
-        places = words["texts"].to_pylist()
-        each = np.array([len(p) for p in places], np.int64) // np.dtype(width).itemsize
-        sums = np.bincount(np.frombuffer(b"".join(places), width), np.repeat(words["weight"].to_numpy(), each), len(rows))
-        own = np.frombuffer(b"".join(rows["texts"].to_pylist()), width)
+        places, held_by = unpack_places(words["texts"].to_pylist())
+        sums = np.bincount(places, np.repeat(words["weight"].to_numpy(), held_by), len(rows))
+        own, _ = unpack_places(rows["texts"].to_pylist())
         means = sums[own] / np.maximum(rows["size"].to_numpy(), 1)
         return pa.table({"row": rows["row"], "mean": means})
 
     sent = texts.select("row", "text").mapInArrow(send, split)
+    weights = weights.select("word", F.col("weight").cast("float"))
     met = sent.join(weights, "word", "left").where("weight is not null or size is not null")
     return met.select("batch", "texts", "size", "row", "weight").groupBy("batch").applyInArrow(
         gather, StructType([row, StructField("mean", DoubleType())]))
@@ -173,8 +201,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float, float]:
     def may_be_labelled(ids: pd.Series) -> pd.Series:
         return pd.Series(may_hold(listed.value, ids.fillna(0).to_numpy(np.int64)))
 
-    texts = docs.select("doc_id", "text").where(may_be_labelled(F.col("doc_id").cast("long"))).join(
-        known, F.col("doc_id") == F.col("label_id"))
+    @F.pandas_udf("string")
+    def own_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: " ".join(dict.fromkeys(_WORD.findall(t.lower()))) if t else "")
+
+    # Of the others, the join moves each distinct word once.
+    texts = docs.select("doc_id", "text").where(may_be_labelled(F.col("doc_id").cast("long"))).select(
+        "doc_id", own_words("text").alias("text")).join(known, F.col("doc_id") == F.col("label_id"))
     weights = cut_lineage(word_weights(cut_lineage(count_words(texts.select("text", "label", "half")))))
 
     few = known.orderBy(F.xxhash64("label_id", F.lit(1))).limit(SCALING_TEXTS)
