@@ -143,11 +143,34 @@ def test_packing_covers_every_id_once(spark, docs):
     assert packing.pack(docs.limit(0), default_tokenizer_path()).count() == 0
 
 
-def test_served_counts_grow_by_single_tokens():
-    totals, weights = np.array([50, 3, 0, 900]), np.array([0.5, 0.3, 0.1, 0.1])
-    counts = packing.served(np.arange(954), totals, weights)
-    assert (counts.sum(axis=0) == np.arange(954)).all() and (np.diff(counts) >= 0).all()
-    assert (counts[:, -1] == totals).all()
+@needs_vocabulary
+@pytest.mark.parametrize("weights", [None, {"big": 0.3, "late": 0.5}, {"big": 1.0}])
+def test_packing_serves_whole_documents_by_share(spark, weights):
+    """Made-up texts of three sources. After every window, each source that still has
+    documents has been served its share, but for the document at hand."""
+    sizes = {"big": 900, "late": 300, "small": 60}
+    rows = [(s * 1000 + k, " ".join(words(s * 1000 + k, 20 + k * 37 % 300)), name)
+            for s, (name, n) in enumerate(sizes.items()) for k in range(n)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(3)
+    found = packing.pack(texts, default_tokenizer_path(), weights=weights).toPandas()
+    library = encoder(default_tokenizer_path()).tokenizer
+    text_of = {r[0]: r[1] for r in rows}
+    for r in found.sample(300, random_state=1).itertuples():
+        ids = [*library.encode(text_of[r.doc_id], add_special_tokens=False).ids, 1]
+        assert r.doc_tokens == len(ids)
+        assert r.ids_crc32 == zlib.crc32(np.array(ids[r.start: r.start + r.length], "<u4"))
+    assert found["doc_tokens"].max() < 2048 and found.groupby("doc_id").size().max() <= 2
+
+    source = found["doc_id"] // 1000
+    served = found.pivot_table(index="sequence_id", columns=source, values="length", aggfunc="sum", fill_value=0).cumsum()
+    total = served.iloc[-1]
+    share = total / total.sum() if weights is None else np.array([weights.get(name, 0.0) for name in sizes])
+    if weights and len(weights) == 2:
+        share[2] = 0.2
+    longest = found["doc_tokens"].max()
+    all_last = (served < total - longest).all(axis=1)  # no source has run dry
+    owed = np.outer(served[all_last].sum(axis=1), share)
+    assert all_last.any() and np.abs(served[all_last] - owed).to_numpy().max() <= 3 * longest
 
 
 @needs_vocabulary

@@ -1,18 +1,20 @@
 """Packing documents into fixed-length training windows with a set mixture of sources.
 
-Each source is a queue of token ids. Windows are filled by deficit round-robin: every
-window owes each queue its target share of tokens, whole tokens are served, and what a
-queue is still owed carries over to the next window. A queue that runs dry leaves its
-share to the others. Every window but the last is full, and holds the target mixture to
-within a few tokens for as long as the queues last.
-
-How much each queue has been served after w windows has a closed form (``served``), so
-windows aren't filled one after another: each document finds its own place from its
-position in its queue, which prefix sums over partitions give. The deficits carried
-across windows and partitions are the remainders in that form.
-
-Defined results: a null text is empty, and an empty text has its end id only; a null
-source is a source of its own; repeated rows are packed each; an empty table gives no
+Each source is a queue of documents and is owed its target share of every packed token.
+Documents are served whole, always from the queue that is owed most, so a queue may run
+ahead or behind by a document at most, and that deficit carries over to the next windows.
+A queue that runs dry leaves its share to the others. The documents so ordered are one
+stream, which is cut every 2,048 tokens: all windows but the last are full, and a shorter
+document lies in one window or two.
+
+Serving queues one after another isn't needed for this. A queue is owed its document once
+(tokens before it in its source) / (its source's share) tokens are packed, and this due
+time orders the documents of all sources. Prefix sums over partitions give the tokens
+before a document in its source, and prefix sums over stretches of due time give those
+before it in the stream.
+
+Defined results: a null text is empty, and an empty text has its end id only; null and
+empty sources are one source; repeated rows are packed each; an empty table gives no
 pieces.
 """
 
@@ -22,7 +24,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,70 +34,65 @@ from tracelens.session import new_work_dir
 from tracelens.tables import table_path
 
 WINDOW_TOKENS = 2048
-#: Sources with a queue of their own, by size; all others share one more queue, each
-#: spread evenly over it.
-MAX_QUEUES = 63
+#: Tokens that one call packs.
+STRETCH_TOKENS = 1 << 20
+#: Share of a source that is to come after all others.
+LEAST_SHARE = 1e-9
 
 
-def served(tokens: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Tokens taken from each queue (rows) once ``tokens`` have been packed in all.
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """(part, source, doc_id, start, n, ids): packed ids of each document, and where they
+    begin among the ids of its source in its partition."""
 
-    The first queue gets its share of the tokens, rounded down but no more than it has and
-    no less than the others can't give; the second its share of the rest, and so on. One
-    more packed token comes from exactly one queue, so counts never fall and add up.
-    """
-    left, taken = np.asarray(tokens, np.int64), []
-    for q in range(len(totals)):
-        share = weights[q] / weights[q:].sum() if weights[q:].sum() > 0 else 1.0
-        mine = np.clip((left * share).astype(np.int64), left - totals[q + 1:].sum(), totals[q])
-        taken.append(mine)
-        left = left - mine
-    return np.stack(taken)
-
-
-def _encode_queues(docs: DataFrame, queues: dict[str, int], tokenizer: str, end_id: int) -> DataFrame:
-    """(part, queue, source, doc_id, start, n, ids): packed ids of each document, and where
-    they begin among the ids of its source in its partition."""
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, codes = TaskContext.get().partitionId(), encoder(tokenizer)
         end, before = np.array([end_id], codes.dtype).tobytes(), {}
         for batch in batches:
-            ids = [codes.packed(t) + end for t in batch["text"]]
+            ids = [codes.packed(t) + end for t in batch["text"].to_pylist()]
             size = np.array([len(i) // codes.dtype.itemsize for i in ids], np.int64)
-            queue = np.array([queues.get(s, len(queues)) for s in batch["source"]], np.int64)
             start = np.zeros(len(ids), np.int64)
-            for source, mine in batch.groupby("source").indices.items():
+            sources = batch["source"].to_pandas()
+            for source, mine in sources.groupby(sources).indices.items():
                 start[mine] = before.get(source, 0) + np.cumsum(size[mine]) - size[mine]
-                before[source] = before.get(source, 0) + size[mine].sum()
-            yield pd.DataFrame({"part": part, "queue": queue, "source": batch["source"], "doc_id": batch["doc_id"].astype("Int64"),
-                                "start": start, "n": size, "ids": ids})
+                before[source] = before.get(source, 0) + int(size[mine].sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(ids), part, np.int32)), batch["source"], batch["doc_id"], pa.array(start),
+                 pa.array(size), pa.array(ids, pa.binary())], ["part", "source", "doc_id", "start", "n", "ids"])
 
-    # Large texts come in small batches, as a batch and its ids are in memory together.
-    return docs.mapInPandas(encode, "part int, queue int, source string, doc_id long, start long, n long, ids binary")
+    return docs.select("doc_id", "text", "source").mapInArrow(
+        encode, "part int, source string, doc_id long, start long, n long, ids binary")
 
 
-def _spread_sources(shared: DataFrame) -> DataFrame:
-    """The documents of a shared queue in the order of their relative place in their own
-    source, so that any stretch of the queue holds each source's share."""
-    sums = shared.groupBy("source", "part").agg(F.sum("n").alias("tokens"))
+def source_sums(encoded: DataFrame) -> DataFrame:
+    """(source, part, base, total): tokens of each source before each partition, and in all."""
     of_source = Window.partitionBy("source")
     before = of_source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select("source", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"),
-                       F.sum("tokens").over(of_source).alias("total"))
+    return encoded.groupBy("source", "part").agg(F.sum("n").alias("tokens")).select(
+        "source", "part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"),
+        F.sum("tokens").over(of_source).alias("total"))
+
+
+def with_due_times(encoded: DataFrame, sums: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Adds ``due``, which orders the documents of all sources, and ``stretch``, which cuts
+    that order into runs of about ``STRETCH_TOKENS``. ``weights`` are shares by source;
+    the others share what is left in proportion to their tokens."""
+    named = F.col("source").isin(list(weights))
+    # One row for each named source, and one for all others together.
+    totals = {r["source"]: r["tokens"] for r in sums.groupBy("source").agg(F.first("total").alias("total"))
+              .groupBy(F.when(named, F.col("source")).alias("source")).agg(F.sum("total").alias("tokens")).collect()}
+    others, left = totals.pop(None, 0), max(1 - sum(weights.values()), LEAST_SHARE)
+    shares = {source: max(weights[source], LEAST_SHARE) for source in totals}
+    share = F.coalesce(*[F.when(F.col("source") == s, F.lit(w)) for s, w in shares.items()],
+                       left * F.col("total") / F.lit(max(others, 1)))
     # Each source begins at its own point, else all sources of one document would meet.
     shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
-    placed = shared.join(sums, ["source", "part"]).withColumn(
-        "place", (F.col("start") + F.col("base") + shift * F.col("n")) / F.col("total"))
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ends = before + batch["n"].cumsum()
-            yield batch.assign(part=part, start=ends - batch["n"])
-            before += int(batch["n"].sum())
-
-    return placed.orderBy("place", "source").select(*shared.columns).mapInPandas(number, shared.schema)
+    due = (F.col("base") + F.col("start") + shift * F.col("n")) / share
+    # What all queues together have served by then.
+    served = F.least(F.lit(float(others)), left * F.col("due"))
+    for source, w in shares.items():
+        served += F.least(F.lit(float(totals[source])), w * F.col("due"))
+    return encoded.join(sums, ["source", "part"]).withColumn("due", due).withColumn(
+        "stretch", F.floor(served / STRETCH_TOKENS))
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, weights: dict[str, float] | None = None,
@@ -104,78 +101,43 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, weights: dict[str, fl
     and in the packed windows (``sequence_id``, ``offset``), with a checksum of its ids.
 
     ``weights`` are target shares by source; sources not named share what is left over.
-    Without weights, each window mirrors the mixture of the whole corpus.
+    Without weights, every stretch of windows mirrors the mixture of the whole corpus.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "packing")
     docs = docs.select(F.col("doc_id").cast("long"), F.col(text).alias("text"),
                        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"))
-    if weights is None:
-        sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("size"))
-        names = [r["source"] for r in sizes.orderBy(F.desc("size"), "source").limit(MAX_QUEUES).collect()]
-    else:
-        names = list(weights)
-    queues = {name: k for k, name in enumerate(names)}
-
-    _encode_queues(docs, queues, tokenizer, end_id).write.parquet(f"{folder}/ids")
+    encode_documents(docs, tokenizer, end_id).write.parquet(f"{folder}/ids")
     encoded = spark.read.parquet(f"{folder}/ids")
-    shared = encoded.where(F.col("queue") == len(queues))
-    if not shared.isEmpty():
-        _spread_sources(shared).write.parquet(f"{folder}/shared")
-        encoded = encoded.where(F.col("queue") < len(queues)).unionByName(spark.read.parquet(f"{folder}/shared"))
-    encoded = encoded.drop("source")
-    sums = encoded.groupBy("queue", "part").agg(F.sum("n").alias("tokens"))
-    before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0))).write.parquet(f"{folder}/bases")
-    bases = spark.read.parquet(f"{folder}/bases")
-    totals = np.zeros(len(queues) + 1, np.int64)
-    for r in bases.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect():
-        totals[r["queue"]] = r["tokens"]
-    shares = totals.astype(float) if weights is None else np.array([*weights.values(), 0.0])
-    if weights is not None:
-        shares[-1] = max(1 - shares.sum(), 0.0)
-    packed, windows = int(totals.sum()), -(-int(totals.sum()) // WINDOW_TOKENS)
-
-    def until(window: np.ndarray) -> np.ndarray:
-        return served(np.minimum(window * WINDOW_TOKENS, packed), totals, shares)
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dtype = encoder(tokenizer).dtype
-        for batch in batches:
-            queue, n = batch["queue"].to_numpy(), batch["n"].to_numpy()
-            first = (batch["start"] + batch["base"]).to_numpy()
-            rows = np.arange(len(batch))
-            # The window of each document's first id, and of its last.
-            at = []
-            for position in (first, first + n - 1):
-                low, high = np.zeros(len(batch), np.int64), np.full(len(batch), windows, np.int64)
-                while (high - low > 1).any():
-                    middle = (low + high) // 2
-                    inside = until(middle)[queue, rows] <= position
-                    low, high = np.where(inside, middle, low), np.where(inside, high, middle)
-                at.append(low)
-            spans = at[1] - at[0] + 1
-            doc = np.repeat(rows, spans)
-            window = at[0][doc] + np.arange(len(doc)) - np.repeat(np.cumsum(spans) - spans, spans)
-            begun, ended, each = until(window), until(window + 1), np.arange(len(doc))
-            q = queue[doc]
-            start = np.maximum(begun[q, each], first[doc])
-            length = np.minimum(ended[q, each], first[doc] + n[doc]) - start
-            ahead = np.cumsum(ended - begun, axis=0) - (ended - begun)
-            kept = length > 0
-            pieces = pd.DataFrame({
-                "doc": doc, "start": start - first[doc], "length": length, "sequence_id": window,
-                "offset": ahead[q, each] + start - begun[q, each]})[kept]
-            ids = [np.frombuffer(i, dtype).astype("<u4") for i in batch["ids"]]
-            pieces["ids_crc32"] = [zlib.crc32(ids[d][s: s + k]) for d, s, k in
-                                   zip(pieces["doc"], pieces["start"], pieces["length"])]
-            pieces["doc_id"] = batch["doc_id"].astype("Int64").to_numpy()[pieces["doc"]]
-            pieces["doc_tokens"] = n[pieces["doc"]]
-            columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-            yield pieces[columns].astype({"doc_id": "Int64"})
-
-    # Spark broadcasts the bases while their stored size is small, and else shuffles.
-    return encoded.join(bases.select("queue", "part", "base"), ["queue", "part"]).mapInPandas(
-        place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    # Read again from files, tables have a known size: Spark broadcasts only small ones.
+    source_sums(encoded).write.parquet(f"{folder}/sums")
+    placed = with_due_times(encoded, spark.read.parquet(f"{folder}/sums"), weights or {})
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    placed.groupBy("stretch").agg(F.sum("n").alias("tokens")).select(
+        "stretch", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first")).write.parquet(f"{folder}/stretches")
+
+    def cut(stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by([(c, "ascending") for c in ("due", "source", "part", "start")])
+        n = stretch["n"].to_numpy()
+        first = stretch["first"][0].as_py() + np.cumsum(n) - n
+        window = first // WINDOW_TOKENS
+        spans = (first + n - 1) // WINDOW_TOKENS - window + 1
+        doc = np.repeat(np.arange(len(n)), spans)
+        window = window[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(spans) - spans, spans)
+        begin = np.maximum(window * WINDOW_TOKENS, first[doc])
+        length = np.minimum((window + 1) * WINDOW_TOKENS, (first + n)[doc]) - begin
+        start, dtype = begin - first[doc], encoder(tokenizer).dtype
+        checksums, at = [], 0
+        for ids, pieces in zip(stretch["ids"], spans):
+            ids = np.frombuffer(ids.as_buffer(), dtype).astype("<u4")
+            checksums += [zlib.crc32(ids[s: s + k]) for s, k in zip(start[at: at + pieces], length[at: at + pieces])]
+            at += pieces
+        return pa.table({"doc_id": stretch["doc_id"].take(pa.array(doc)), "start": start, "length": length,
+                         "ids_crc32": pa.array(checksums, pa.int64()), "doc_tokens": n[doc], "sequence_id": window,
+                         "offset": begin % WINDOW_TOKENS})
+
+    columns = ["stretch", "first", "due", "source", "part", "start", "doc_id", "n", "ids"]
+    return placed.join(spark.read.parquet(f"{folder}/stretches"), "stretch").select(*columns).groupBy("stretch").applyInArrow(
+        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 def run_packing(spark: SparkSession, base_dir: str) -> DataFrame:
