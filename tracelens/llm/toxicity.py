@@ -34,7 +34,7 @@ from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, Stru
 
 from tracelens.llm.id_filter import build_filter, may_hold
 from tracelens.llm.labels import held_out, training_labels
-from tracelens.session import cut_lineage
+from tracelens.session import cut_lineage, new_work_dir
 from tracelens.tables import table_path
 
 DISCOUNT = 0.9
@@ -208,7 +208,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float, float]:
     # Of the others, the join moves each distinct word once.
     texts = docs.select("doc_id", "text").where(may_be_labelled(F.col("doc_id").cast("long"))).select(
         "doc_id", own_words("text").alias("text")).join(known, F.col("doc_id") == F.col("label_id"))
-    weights = cut_lineage(word_weights(cut_lineage(count_words(texts.select("text", "label", "half")))))
+    # As Parquet, these long tables of short words and repeated numbers take little room.
+    folder = new_work_dir(spark, "toxicity")
+    count_words(texts.select("text", "label", "half")).write.parquet(f"{folder}/counts")
+    word_weights(spark.read.parquet(f"{folder}/counts")).write.parquet(f"{folder}/weights")
+    weights = spark.read.parquet(f"{folder}/weights")
 
     few = known.orderBy(F.xxhash64("label_id", F.lit(1))).limit(SCALING_TEXTS)
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(few), F.col("doc_id") == F.col("label_id"))
