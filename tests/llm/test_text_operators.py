@@ -2,9 +2,11 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -230,6 +232,22 @@ def test_packed_places_round_trip():
     assert [len(a) for a in toxicity.unpack_places([])] == [0, 0]
 
 
+def test_sending_words_takes_little_memory():
+    """Made-up texts that share all their words: 1.5 million places in a batch."""
+    texts = [" ".join(f"w{i}" for i in range(1500))] * 1000
+    batch = pa.RecordBatch.from_pydict({"row": range(1000), "text": texts})
+    tracemalloc.start()
+    held_by = 0
+    for part in toxicity.send_batch(batch, 7):
+        if part["row"].null_count:
+            places, counts = toxicity.unpack_places(part["texts"].to_pylist())
+            assert (places.reshape(-1, 1000) == np.arange(1000)).all()
+            held_by += counts.sum()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held_by == 1_500_000 and peak < 40 * held_by
+
+
 def test_toxic_words_differ_by_an_accent(spark):
     """Made-up texts: the insult differs from an ordinary word in one accented letter."""
     rows = [(k, " ".join(words(k, 60) + ["stönerain" if k % 5 == 0 else "stùnerain"]), int(k % 5 == 0))

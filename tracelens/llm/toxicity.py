@@ -21,7 +21,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,12 +43,20 @@ TELLING = 0.02
 #: Labelled texts whose ratios set the scale and the threshold of the scores. The
 #: language models themselves count every labelled text.
 SCALING_TEXTS = 5_000
+#: Places of words that a worker packs at once, which bounds its working memory.
+PLACES_AT_ONCE = 1 << 18
 
 #: Runs of letters and digits, and runs of other signs.
 _WORD = re.compile(r"\w+|[^\w\s]+")
 
 
-def distinct_words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+def read_texts(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column, of which Python holds a few at a time."""
+    for start in range(0, len(column), 256):
+        yield from column.slice(start, 256).to_pylist()
+
+
+def distinct_words(texts: Iterable[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct words of all texts; the numbers of each text's own distinct words,
     text by text; and how many each text has."""
     number: dict[str, int] = defaultdict()
@@ -97,15 +105,17 @@ def count_words(texts: DataFrame) -> DataFrame:
     """(word, n0 to n3): texts of (text, label, half) that hold each word, by
     2 * label + half."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words, held, sizes = distinct_words(batch["text"].tolist())
-            kind = np.repeat((2 * batch["label"] + batch["half"]).to_numpy(), sizes)
-            yield pd.DataFrame({"word": words} | {
-                f"n{k}": np.bincount(held[kind == k], minlength=len(words)) for k in range(4)})
+    def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, held, sizes = distinct_words(read_texts(batch["text"]))
+        kind = np.repeat((2 * batch["label"].to_numpy() + batch["half"].to_numpy()).astype(np.int8), sizes)
+        return pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string())} | {
+            f"n{k}": np.bincount(held[kind == k], minlength=len(words)) for k in range(4)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(count_batch, batches)
 
     columns = [f"n{k}" for k in range(4)]
-    counted = texts.mapInPandas(count, "word string, " + ", ".join(f"{c} long" for c in columns))
+    counted = texts.mapInArrow(count, "word string, " + ", ".join(f"{c} long" for c in columns))
     return counted.groupBy("word").agg(*[F.sum(c).alias(c) for c in columns])
 
 
@@ -130,6 +140,30 @@ def word_weights(counts: DataFrame) -> DataFrame:
     return counts.select("word", *[weight(*item).alias(item[0]) for item in classes.items()])
 
 
+def send_batch(batch: pa.RecordBatch, name: int) -> Iterator[pa.RecordBatch]:
+    """What a batch of texts (row, text) sends to the words' weights: (batch, word, texts,
+    size, row), with the places in the batch of the texts that hold each word, then each
+    text's own place, its number of distinct words and its row."""
+    words, held, sizes = distinct_words(read_texts(batch["text"]))
+    n, rows, names = len(sizes), batch["row"], ["batch", "word", "texts", "size", "row"]
+    held_by = np.bincount(held, minlength=len(words))
+    places = np.repeat(np.arange(n, dtype=np.int32), sizes)[np.argsort(held, kind="stable")]
+    del held
+    ends, first = np.cumsum(held_by), 0
+    while first < len(words):
+        begun = int(ends[first] - held_by[first])
+        last = max(first + 1, int(np.searchsorted(ends, begun + PLACES_AT_ONCE, "right")))
+        packed = pack_places(places[begun:ends[last - 1]], held_by[first:last])
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.full(last - first, name)), pa.array(words[first:last], pa.string()),
+            pa.array(packed, pa.binary()), pa.nulls(last - first, pa.int64()), pa.nulls(last - first, rows.type)], names)
+        first = last
+    # The rows travel along under names that no word has, as words hold no blanks.
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.full(n, name)), pa.array([f" {name} {i}" for i in range(n)], pa.string()),
+        pa.array(pack_places(np.arange(n), np.ones(n, np.int64)), pa.binary()), pa.array(sizes), rows], names)
+
+
 def mean_weights(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """(row, mean): the mean weight of the distinct words of each of ``texts`` (row, text);
     0 for an empty one. ``weights`` holds ``word`` and ``weight``."""
@@ -139,28 +173,23 @@ def mean_weights(texts: DataFrame, weights: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, batch in enumerate(batches):
-            words, held, sizes = distinct_words(batch["text"].to_pylist())
-            n, name = len(sizes), (TaskContext.get().partitionId() << 32) + k
-            places = np.repeat(np.arange(n), sizes)[np.argsort(held, kind="stable")]
-            places = pack_places(places, np.bincount(held, minlength=len(words)))
-            rows = batch["row"]
-            names = ["batch", "word", "texts", "size", "row"]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(words), name)), pa.array(words, pa.string()), pa.array(places, pa.binary()),
-                pa.nulls(len(words), pa.int64()), pa.nulls(len(words), rows.type)], names)
-            # The rows travel along under names that no word has, as words hold no blanks.
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(n, name)), pa.array([f" {name} {i}" for i in range(n)], pa.string()),
-                pa.array(pack_places(np.arange(n), np.ones(n, np.int64)), pa.binary()), pa.array(sizes), rows], names)
-
-    def gather(batch: pa.Table) -> pa.Table:
-        is_row = pc.is_valid(batch["size"])
-        rows, words = batch.filter(is_row), batch.filter(pc.invert(is_row))
-        places, held_by = unpack_places(words["texts"].to_pylist())
-        sums = np.bincount(places, np.repeat(words["weight"].to_numpy(), held_by), len(rows))
+            yield from send_batch(batch, (TaskContext.get().partitionId() << 32) + k)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, found = np.zeros(0), []
+        for batch in batches:
+            is_row = pc.is_valid(batch["size"])
+            found.append(batch.filter(is_row))
+            words = batch.filter(pc.invert(is_row))
+            places, held_by = unpack_places(words["texts"].to_pylist())
+            more = np.bincount(places, np.repeat(words["weight"].to_numpy(), held_by), len(sums)).astype(float)
+            more[:len(sums)] += sums
+            sums = more
+        rows = pa.Table.from_batches(found)
         own, _ = unpack_places(rows["texts"].to_pylist())
+        sums = np.concatenate([sums, np.zeros(len(rows))])  # the last texts may hold no known word
         means = sums[own] / np.maximum(rows["size"].to_numpy(), 1)
-        return pa.table({"row": rows["row"], "mean": means})
+        yield from pa.table({"row": rows["row"], "mean": means}).to_batches()
 
     sent = texts.select("row", "text").mapInArrow(send, split)
     weights = weights.select("word", F.col("weight").cast("float"))
@@ -197,22 +226,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float, float]:
     # Most texts without a label are left out before the join shuffles them.
     listed = spark.sparkContext.broadcast(build_filter(labels.select(F.col("label_id").cast("long"))))
 
-    @F.pandas_udf("boolean")
-    def may_be_labelled(ids: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(listed.value, ids.fillna(0).to_numpy(np.int64)))
-
-    @F.pandas_udf("string")
-    def own_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: " ".join(dict.fromkeys(_WORD.findall(t.lower()))) if t else "")
-
-    # Of the others, the join moves each distinct word once.
-    texts = docs.select("doc_id", "text").where(may_be_labelled(F.col("doc_id").cast("long"))).select(
-        "doc_id", own_words("text").alias("text")).join(known, F.col("doc_id") == F.col("label_id"))
-    # As Parquet, these long tables of short words and repeated numbers take little room.
-    folder = new_work_dir(spark, "toxicity")
-    count_words(texts.select("text", "label", "half")).write.parquet(f"{folder}/counts")
-    word_weights(spark.read.parquet(f"{folder}/counts")).write.parquet(f"{folder}/weights")
-    weights = spark.read.parquet(f"{folder}/weights")
+    def own_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pc.fill_null(batch["id"], 0).to_numpy(zero_copy_only=False)
+            batch = batch.filter(pa.array(may_hold(listed.value, ids)))
+            texts = [" ".join(dict.fromkeys(_WORD.findall(t.lower()))) if t else "" for t in read_texts(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    # Of the others, the join moves each distinct word once. One pass does both, as each
+    # Python step of a task has a worker process of its own.
+    texts = docs.select("doc_id", F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(
+        own_words, StructType([docs.schema["doc_id"], StructField("text", StringType())])).join(
+        known, F.col("doc_id") == F.col("label_id"))
+    # As Parquet, this long table of short words and small numbers takes little room.
+    counts = f"{new_work_dir(spark, 'toxicity')}/counts"
+    count_words(texts.select("text", "label", "half")).write.parquet(counts)
+    weights = word_weights(spark.read.parquet(counts))
 
     few = known.orderBy(F.xxhash64("label_id", F.lit(1))).limit(SCALING_TEXTS)
     sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(few), F.col("doc_id") == F.col("label_id"))
