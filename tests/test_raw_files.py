@@ -11,7 +11,7 @@ from tracelens.plans import loaders, vm_reports, vm_usage
 from tracelens.plans.approx import approx_distinct_counts
 from tracelens.schemas import VMTABLE_COLUMNS
 from tracelens.sources import shards, vm_files
-from tracelens.streaming import ingest
+from tracelens.streaming import ingest, state_tables
 
 
 def _write_shard(folder, number, text):
@@ -102,6 +102,19 @@ def test_ingest_resumes_after_a_failed_batch(spark, tmp_path, monkeypatch):
     assert run() == expected(4) == run()
 
 
+def test_stream_state_has_more_partitions_for_larger_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_tables, "BYTES_PER_PARTITION", 400, raising=False)
+    rows = [f"{300 * k},vm{k % 9},1.5,2.5,{k % 4}.0\n" for k in range(200)]
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "readings.csv").write_text("".join(rows + rows[:50]))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    found = state_tables.readings_stream_ingest(spark, f"{tmp_path}/files", f"{tmp_path}/work").collect()
+    assert sorted((r["timestamp"], r["copies"]) for r in found) == [(300 * k, 1 + (k < 50)) for k in range(200)]
+    partitions = [p for p in (tmp_path / "work/checkpoints/readings/state/0").iterdir() if p.name.isdigit()]
+    assert len(partitions) >= len("".join(rows)) / 400 > int(usual)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_preview_reads_no_more_files_than_it_needs(spark, tmp_path):
     row = lambda k: (f"vm{k}", "s", "d", k, k + 300, 1.0, 1.0, float("nan"), "Unknown", "2", "2")
     columns = VMTABLE_COLUMNS
